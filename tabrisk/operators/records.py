@@ -19,12 +19,13 @@ from tabrisk.functions.schema import DOUBLE_FEATURES
 def one_per_key(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Collapse rows that repeat a key whose copies are identical.
 
-    ``dropDuplicates`` aggregates partially before its shuffle, so repeated
-    copies are merged map-side and the exchange carries one row per key and
-    partition.
+    The tables promise that rows sharing the key are copies, so a distinct
+    over the (already projected) columns gives one row per key.  Grouping on
+    all columns needs no aggregation buffer, so it runs as a hash
+    aggregation that merges copies map-side before the shuffle, instead of
+    the sort-based aggregation ``first()`` over string columns would need.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 def clean_records(df: DataFrame, id_col: str = "record_id", text_columns=TEXT_COLUMNS + ("clinic_code",)) -> DataFrame:
@@ -43,6 +44,8 @@ def training_rows(df: DataFrame, id_col: str = "record_id", label_col: str = LAB
     Rows whose label is NULL or not one of the accepted spellings are dropped.
     ``keep`` restricts the output to the listed columns plus ``label``.
     """
+    if keep is not None:
+        df = df.select(*dict.fromkeys([id_col, *keep, label_col]))
     out = clean_records(df, id_col).withColumn("label", encode_label(label_col, trimmed=True))
     out = out.filter(F.col("label").isNotNull())
     if keep is not None:

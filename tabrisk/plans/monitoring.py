@@ -88,7 +88,8 @@ def metrics_report_json(spark: SparkSession, data_dir: str, output: str | None =
 
 def dedupe_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest score of each record per model version, with its scoring count."""
-    return ev.latest_scores(read_table(spark, data_dir, "risk_scores"))
+    return ev.latest_scores(read_table(spark, data_dir, "risk_scores").select(
+        "score_id", "record_id", "model_version", "scored_at", "probability"))
 
 
 def write_latest_scores(spark: SparkSession, log_rows: DataFrame, table_path: str) -> DataFrame:
@@ -134,3 +135,56 @@ def risk_tier_notes(spark: SparkSession, data_dir: str) -> DataFrame:
         round_half_even("probability").alias("positive_probability"),
         tier_note(tier).alias("note"),
     )
+
+
+CALIBRATION_BINS = 10
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Calibration of each deployed model version: per equal-width probability bin, the scores,
+    their mean probability and the observed positive rate of the confirmed labels."""
+    df = _evaluation_set(spark, data_dir)
+    b = F.least(F.floor(F.col("probability") * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    return df.groupBy("model_version", b.alias("bin")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("scores"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("observed_rate"),
+    ).withColumn("gap", F.col("observed_rate") - F.col("mean_probability"))
+
+
+STABILITY_FLOOR = 1e-6
+
+
+def score_stability(spark: SparkSession, data_dir: str, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Population stability index of each model version's score distribution per scoring month.
+
+    Scores (repeated log rows collapsed, NULL / NaN dropped) fall in equal-width
+    probability bins; each month's bin shares are compared with the version's
+    shares over all months: psi = sum (a - e) ln(a / e), shares floored at 1e-6.
+    Only (version, month, bin) counts are shuffled.
+    """
+    from tabrisk.operators.evaluation import utc_month
+    from tabrisk.operators.records import one_per_key
+
+    s = one_per_key(read_table(spark, data_dir, "risk_scores").select(
+        "score_id", "model_version", "scored_at", "probability"), "score_id") \
+        .filter(F.col("probability").isNotNull() & ~F.isnan("probability"))
+    b = F.least(F.greatest(F.floor(F.col("probability") * F.lit(bins)), F.lit(0)), F.lit(bins - 1)).cast("int")
+    counts = s.groupBy("model_version", utc_month("scored_at").alias("month"), b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"))
+    from pyspark.sql import Window
+
+    month_tot = F.sum("n").over(Window.partitionBy("model_version", "month"))
+    overall = counts.groupBy("model_version", "bin").agg(F.sum("n").alias("nb"))
+    overall = overall.withColumn("e", F.col("nb") / F.sum("nb").over(Window.partitionBy("model_version")))
+    months = counts.select("model_version", "month").distinct()
+    # Every (version, month) gets every bin the version uses, with a zero count where empty.
+    grid = months.join(overall.select("model_version", "bin", "e"), "model_version")
+    filled = grid.join(counts, ["model_version", "month", "bin"], "left").fillna(0, subset=["n"])
+    shares = filled.withColumn("a", F.col("n") / month_tot)
+    a = F.greatest(F.col("a"), F.lit(STABILITY_FLOOR))
+    e = F.greatest(F.col("e"), F.lit(STABILITY_FLOOR))
+    return shares.groupBy("model_version", "month").agg(
+        F.sum("n").cast("bigint").alias("scores"),
+        F.sum((a - e) * F.log(a / e)).alias("psi"),
+    )

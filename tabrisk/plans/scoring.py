@@ -20,8 +20,9 @@ from tabrisk.session import collect_bounded, read_table
 REFERENCE_MODEL = 101
 
 
-def _records(spark, data_dir):
-    return read_table(spark, data_dir, "health_records")
+def _records(spark, data_dir, extra=()):
+    """The raw training table narrowed to the id, the eight features and ``extra`` columns."""
+    return read_table(spark, data_dir, "health_records").select("record_id", *RAW_FEATURES, *extra)
 
 
 def _terms(spark, data_dir):
@@ -41,7 +42,7 @@ def score_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def misclassified_rows(spark: SparkSession, data_dir: str, model_id: int = REFERENCE_MODEL) -> DataFrame:
     """Training records the model gets wrong, with features, label names and rounded probability."""
     model = linear.load_model(_terms(spark, data_dir), model_id)
-    rows = training_rows(_records(spark, data_dir))
+    rows = training_rows(_records(spark, data_dir, ("diabetes",)))
     p = linear.probability(model)
     scored = rows.withColumn("__p", p).withColumn("__pred", predicted_label("__p"))
     return scored.filter(F.col("__pred") != F.col("label")).select(
@@ -57,7 +58,7 @@ def clinic_tier_summary(spark: SparkSession, data_dir: str, model_id: int = REFE
     from tabrisk.functions.labels import encode_label
 
     model = linear.load_model(_terms(spark, data_dir), model_id)
-    recs = clean_records(_records(spark, data_dir))
+    recs = clean_records(_records(spark, data_dir, ("clinic_code", "diabetes")))
     lab = encode_label("diabetes", trimmed=True)
     tiered = recs.select("clinic_code", risk_tier(linear.probability(model)).alias("risk_tier"), lab.alias("label"))
     return tiered.groupBy("clinic_code", "risk_tier").agg(
@@ -125,7 +126,7 @@ def int8_vs_float_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     qw: dict[int, dict] = {}
     for r in q:
         qw.setdefault(r["model_id"], {})[r["position"]] = (r["weight_int8"], r["weight_scale"])
-    rows = training_rows(_records(spark, data_dir))
+    rows = training_rows(_records(spark, data_dir, ("diabetes",)))
     parts = []
     for mid, m in models.items():
         ints = [qw[mid][t.position][0] for t in m.terms]

@@ -22,6 +22,30 @@ from tabrisk.session import collect_bounded
 MAX_LEVELS = 10_000
 
 
+def infer_feature_columns(df: DataFrame, exclude=("record_id", "label", "diabetes")) -> tuple[list[str], list[str]]:
+    """Split a table's columns into numeric and categorical features by their type.
+
+    Numbers (booleans excluded) are numeric; every other type is categorical.
+    Identifier and label columns in ``exclude`` are left out; order is kept.
+    """
+    from pyspark.sql.types import NumericType
+
+    numeric, categorical = [], []
+    for f in df.schema.fields:
+        if f.name in exclude:
+            continue
+        (numeric if isinstance(f.dataType, NumericType) else categorical).append(f.name)
+    return numeric, categorical
+
+
+def align_input(df: DataFrame, features, id_col: str | None = None) -> DataFrame:
+    """Scoring input in training order: fail on missing features, drop the label and extras."""
+    missing = [c for c in features if c not in df.columns]
+    if missing:
+        raise ValueError(f"scoring input lacks feature columns: {', '.join(missing)}")
+    return df.select(*([id_col] if id_col else []), *features)
+
+
 def fit_numeric(df: DataFrame, columns=NUMERIC_FEATURES) -> list[dict]:
     """Median fill value and the mean / population deviation of the filled column.
 

@@ -112,3 +112,13 @@ def test_exact_auc_counts_ties_half(spark):
     assert exact_auc(same, ["g"], "probability", "label").first().roc_auc == 0.5
     one = spark.createDataFrame([(1, 0.3, 1)], "g int, probability double, label int")
     assert exact_auc(one, ["g"], "probability", "label").first().roc_auc is None
+
+
+def test_feature_roles_and_alignment(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, 40, "Male", 1, True)], "record_id long, age bigint, gender string, diabetes int, flag boolean")
+    assert fx.infer_feature_columns(df) == (["age"], ["gender", "flag"])
+    assert fx.align_input(df, ["gender", "age"], "record_id").columns == ["record_id", "gender", "age"]
+    with pytest.raises(ValueError, match="bmi"):
+        fx.align_input(df, ["age", "bmi"])

@@ -112,3 +112,34 @@ def test_record_stream_keeps_one_row_per_record(spark, odd_dir, scratch_dir):
     distinct = spark.read.parquet(os.path.join(odd_dir, "health_records.parquet")).select("record_id").distinct().count()
     assert risk.count() == again.count() == distinct
     assert risk.select("record_id").distinct().count() == distinct
+
+
+def test_artifact_files_reject_unknown_tags(spark, scratch_dir):
+    from tabrisk.sources.artifacts import ARTIFACT_SCHEMA, load_artifacts, write_artifacts
+
+    good = spark.createDataFrame([("risk_logistic_int8_v1", 0.5, [1, -2], -1.0, ["negative", "positive"], ["a", "b"], "n")],
+                                 ARTIFACT_SCHEMA)
+    write_artifacts(good, os.path.join(scratch_dir, "good"))
+    assert load_artifacts(spark, os.path.join(scratch_dir, "good")).first().weights_int8 == [1, -2]
+    bad = good.withColumn("format", F.lit("risk_logistic_int8_v0"))
+    write_artifacts(bad, os.path.join(scratch_dir, "bad"))
+    with pytest.raises(ValueError, match="risk_logistic_int8_v0"):
+        load_artifacts(spark, os.path.join(scratch_dir, "bad"))
+
+
+def test_mixed_upload_folder(spark, scratch_dir):
+    from tabrisk.sources.routing import read_upload_folder
+
+    root = os.path.join(scratch_dir, "mixed")
+    os.makedirs(root)
+    with open(os.path.join(root, "one.CSV"), "wb") as f:
+        f.write(b"\xef\xbb\xbfgender,age\nFemale,40\n")
+    with open(os.path.join(root, "two.xlsx"), "wb") as f:
+        f.write(_workbook('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+                          '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2"><v>55</v></c></row>', ["gender", "age", "Male"]))
+    with open(os.path.join(root, "three.xls"), "wb") as f:
+        f.write(b"old format")  # made-up unsupported file for the test
+    schema = StructType([StructField("gender", StringType()), StructField("age", DoubleType())])
+    rows, rejected = read_upload_folder(spark, root, schema)
+    assert sorted(map(tuple, rows.collect())) == [("one.CSV", "Female", 40.0), ("two.xlsx", "Male", 55.0)]
+    assert [(r.suffix, r.reason) for r in rejected.collect()] == [(".xls", "unsupported file type: .xls")]

@@ -97,8 +97,8 @@ def binned_auc(df: DataFrame, group_cols: list[str], score_col: str, label_col:
 
     Only groups x bins counts are aggregated, so it is cheap for monitoring.
     """
-    width = (hi - lo) / n_bins
-    b = F.least(F.greatest(F.floor((F.col(score_col) - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(n_bins - 1)).cast("int")
+    per_unit = n_bins / (hi - lo)
+    b = F.least(F.greatest(F.floor((F.col(score_col) - F.lit(lo)) * F.lit(per_unit)), F.lit(0)), F.lit(n_bins - 1)).cast("int")
     counts = df.groupBy(*group_cols, b.alias("__score_bin")).agg(
         F.sum(F.col(label_col)).cast("bigint").alias("pos"),
         F.sum(1 - F.col(label_col)).cast("bigint").alias("neg"),

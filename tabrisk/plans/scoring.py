@@ -146,3 +146,26 @@ def int8_vs_float_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg((F.col("lf") == F.col("lq")).cast("double")).alias("agreement"),
     ).select(F.col("model_id").cast("bigint"), "records", "float_accuracy", "int8_accuracy",
              "float_mean_probability", "int8_mean_probability", "agreement")
+
+
+def save_term_artifacts(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Quantize every logistic model of the term table and save one int8 artifact per model.
+
+    Each artifact carries the format tag, scale, weights in term order, the
+    float intercept, class names (negative first) and feature names.  Forest
+    models are not quantized.  Returns what was written.
+    """
+    from tabrisk.sources.artifacts import write_artifacts
+
+    q = linear.quantize_terms(_terms(spark, data_dir))
+    terms = F.sort_array(F.collect_list(F.struct("position", "weight_int8", "feature")))
+    arts = q.groupBy("model_id").agg(
+        terms.alias("t"), F.first("weight_scale").alias("weight_scale"), F.first("intercept").alias("intercept"))
+    out = arts.select(
+        "model_id", F.lit(linear.INT8_FORMAT).alias("format"), "weight_scale",
+        F.col("t.weight_int8").alias("weights_int8"), "intercept",
+        F.array(F.lit("negative"), F.lit("positive")).alias("classes"), F.col("t.feature").alias("features"),
+        F.lit("weights in term order; preprocessing from the linked model's terms").alias("note"),
+    )
+    write_artifacts(out, path)
+    return spark.read.schema(out.schema).json(path)

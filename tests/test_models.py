@@ -112,3 +112,16 @@ def test_pipeline_save_load_scores_identically(spark, small_dir, scratch_dir):
     b = {r.record_id: r.probability for r in loaded.transform(test).select("record_id", "probability").collect()}
     assert all(r.probability == b[r.record_id] for r in a)
     assert len(loaded.stages[1].kept_names()) == 8
+
+
+def test_term_artifacts_round_trip(spark, small_dir, scratch_dir):
+    from tabrisk.plans.scoring import save_term_artifacts
+
+    out = save_term_artifacts(spark, small_dir, os.path.join(scratch_dir, "arts")).orderBy("model_id").collect()
+    terms = spark.read.parquet(os.path.join(small_dir, "model_terms.parquet"))
+    logistic = {r.model_id for r in terms.filter("family = 'logistic'").select("model_id").distinct().collect()}
+    assert {r.model_id for r in out} == logistic
+    for r in out:
+        n = terms.filter(F.col("model_id") == r.model_id).count()
+        assert len(r.weights_int8) == len(r.features) == n
+        assert r.format == linear.INT8_FORMAT and r.classes == ["negative", "positive"]

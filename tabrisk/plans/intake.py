@@ -38,13 +38,18 @@ def parse_intake_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_forms(forms).drop("error_reason")
 
 
-def write_parsed(parsed_with_raw: DataFrame, accepted_path: str, rejected_path: str) -> None:
-    """Write accepted rows and rejected rows (raw fields and reason) to separate folders."""
+def write_parsed(parsed_with_raw: DataFrame, output: str) -> str:
+    """Write accepted rows and rejected rows (raw fields and reason) apart, in a new version
+    folder under ``output``; return that folder."""
+    from tabrisk.sources.versioned import new_version
+
+    target = new_version(output)
     typed = ["submission_id", *TYPED_COLUMNS]
-    parsed_with_raw.filter("accepted").select(*typed).write.mode("overwrite").parquet(accepted_path)
+    parsed_with_raw.filter("accepted").select(*typed).write.mode("errorifexists").parquet(f"{target}/accepted")
     raw = [c for c in parsed_with_raw.columns if c.startswith("raw_")]
     parsed_with_raw.filter(~F.col("accepted")).select("submission_id", "error_field", "error_reason", *raw) \
-        .write.mode("overwrite").parquet(rejected_path)
+        .write.mode("errorifexists").parquet(f"{target}/rejected")
+    return target
 
 
 def rejected_intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:

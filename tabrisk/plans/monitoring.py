@@ -70,9 +70,13 @@ def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_json_report(df: DataFrame, path: str) -> str:
-    """Write a report as UTF-8 JSON lines (non-ASCII text kept as is), replacing earlier output."""
-    df.coalesce(1).write.mode("overwrite").option("encoding", "UTF-8").json(path)
-    return path
+    """Write a report as UTF-8 JSON lines (non-ASCII text kept as is) into a new version under
+    ``path``; return the folder written.  A rerun supersedes earlier versions."""
+    from tabrisk.sources.versioned import new_version
+
+    target = new_version(path)
+    df.coalesce(1).write.mode("errorifexists").option("encoding", "UTF-8").json(target)
+    return target
 
 
 def metrics_report_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,10 +84,8 @@ def metrics_report_json(spark: SparkSession, data_dir: str, output: str | None =
     from tabrisk.session import new_output_dir
 
     report = metrics_report(spark, data_dir)
-    path = output or new_output_dir(spark, "metrics_report")
-    write_json_report(report, path)
-    schema = report.schema
-    return spark.read.schema(schema).json(path)
+    path = write_json_report(report, output or new_output_dir(spark, "metrics_report"))
+    return spark.read.schema(report.schema).json(path)
 
 
 def dedupe_score_log(spark: SparkSession, data_dir: str) -> DataFrame:

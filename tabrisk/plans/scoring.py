@@ -167,5 +167,5 @@ def save_term_artifacts(spark: SparkSession, data_dir: str, path: str) -> DataFr
         F.array(F.lit("negative"), F.lit("positive")).alias("classes"), F.col("t.feature").alias("features"),
         F.lit("weights in term order; preprocessing from the linked model's terms").alias("note"),
     )
-    write_artifacts(out, path)
-    return spark.read.schema(out.schema).json(path)
+    written = write_artifacts(out, path)
+    return spark.read.schema(out.schema).json(written)

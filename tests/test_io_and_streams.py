@@ -16,9 +16,9 @@ from tabrisk.sources.workbook import DamagedWorkbook, decode_first_sheet, read_w
 def test_csv_per_key_has_bom_and_round_trips(spark, scratch_dir):
     rows = [(1, 1, "  padded\t", None, "名单"), (1, 2, "x", 2.5, None), (2, 1, "y, with comma", 1.0, 'say "hi"')]
     df = spark.createDataFrame(rows, "upload_id long, row_no int, a string, b double, c string")
-    out = os.path.join(scratch_dir, "per_upload")
-    write_csv_per_key(df, out, "upload_id")
-    write_csv_per_key(df, out, "upload_id")  # a rerun replaces the files
+    first = write_csv_per_key(df, os.path.join(scratch_dir, "per_upload"), "upload_id")
+    out = write_csv_per_key(df, os.path.join(scratch_dir, "per_upload"), "upload_id")  # a rerun supersedes it
+    assert out != first and os.path.isdir(first.replace("file:", ""))
     folders = sorted(d for d in os.listdir(out) if d.startswith("upload_id="))
     assert folders == ["upload_id=1", "upload_id=2"]
     for d in folders:

@@ -24,15 +24,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    It is the session's ``spark.checkpoint.dir``; when that is unset, the
-    SparkContext checkpoint folder, then the SQL warehouse folder, are used,
-    and the context's checkpoint folder is pointed there.
+    It is the session's ``spark.checkpoint.dir`` (or the SparkContext's
+    checkpoint folder).  Only a local-mode session without either falls back
+    to its SQL warehouse folder; on a cluster the setting is required, since
+    executors cannot share a machine-local folder.  The SparkContext's
+    checkpoint folder is pointed at the result when it has none.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not conf:
-        conf = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         conf = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "tabrisk-work")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(conf)

@@ -48,14 +48,3 @@ def off_list(c: Column, allowed) -> Column:
     return F.coalesce(c.isNotNull() & ~c.isin(*allowed), F.lit(False))
 
 
-def domain_break(df_columns, prefix: str = "") -> Column:
-    """True when any present value of the row breaks a range or category rule."""
-    terms = []
-    for name, (lo, hi, _) in NUMERIC_DOMAINS.items():
-        terms.append(out_of_range(F.col(prefix + name), lo, hi))
-    for name, allowed in CATEGORY_DOMAINS.items():
-        terms.append(off_list(F.col(prefix + name), allowed))
-    out = terms[0]
-    for t in terms[1:]:
-        out = out | t
-    return out

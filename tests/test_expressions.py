@@ -1,7 +1,5 @@
 """Edge cases of the column expressions and small operators, on rows built here."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 

@@ -49,7 +49,7 @@ def score_upload_batch(spark: SparkSession, data_dir: str, model_id: int = REFER
 
 def write_results(spark: SparkSession, results: DataFrame, path: str) -> DataFrame:
     """Write one result CSV per upload and report each file's folder and row count."""
-    path = write_csv_per_key(results, path, "upload_id")
+    path = write_csv_per_key(results, path, "upload_id", order_col="sample_no")
     back = spark.read.option("header", True).csv(path)
     return back.groupBy("upload_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows_written")).select(
         F.col("upload_id").cast("bigint"), F.concat(F.lit(path + "/upload_id="), F.col("upload_id")).alias("path"),
@@ -146,7 +146,8 @@ def csv_export_with_bom(spark: SparkSession, data_dir: str, output: str | None =
     Rerunning into the same folder writes a new version that supersedes the
     earlier files.
     """
-    path = write_csv_per_key(_rows(spark, data_dir), output or new_output_dir(spark, "upload_exports"), "upload_id")
+    path = write_csv_per_key(_rows(spark, data_dir), output or new_output_dir(spark, "upload_exports"), "upload_id",
+                             order_col="row_no")
     back = spark.read.option("header", True).csv(path)
     return back.groupBy(F.col("upload_id").cast("bigint").alias("upload_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_written"))

@@ -143,3 +143,14 @@ def test_mixed_upload_folder(spark, scratch_dir):
     rows, rejected = read_upload_folder(spark, root, schema)
     assert sorted(map(tuple, rows.collect())) == [("one.CSV", "Female", 40.0), ("two.xlsx", "Male", 55.0)]
     assert [(r.suffix, r.reason) for r in rejected.collect()] == [(".xls", "unsupported file type: .xls")]
+
+
+def test_large_keys_are_split_into_ordered_files(spark, scratch_dir):
+    df = spark.createDataFrame([(1, i, f"r{i}") for i in range(1, 26)] + [(2, 1, "x")], "upload_id long, row_no int, v string")
+    out = write_csv_per_key(df, os.path.join(scratch_dir, "split"), "upload_id", order_col="row_no", rows_per_file=10)
+    files1 = sorted(f for f in os.listdir(os.path.join(out.replace("file:", ""), "upload_id=1")) if f.endswith(".csv"))
+    files2 = [f for f in os.listdir(os.path.join(out.replace("file:", ""), "upload_id=2")) if f.endswith(".csv")]
+    assert len(files1) == 3 and len(files2) == 1
+    back = read_csv_na(spark, os.path.join(out, "upload_id=1"), StructType([StructField("row_no", IntegerType()),
+                                                                            StructField("v", StringType())]))
+    assert sorted(r.row_no for r in back.collect()) == list(range(1, 26))

@@ -36,8 +36,9 @@ def ranked_within(df: DataFrame, group_cols: list[str], bucket: Column, order: l
         (F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
         F.sum("__n").over(Window.partitionBy(*group_cols)).alias("group_rows"),
     ).fillna(0, subset=["__offset"])
-    # The offset table is bounded by groups x n_buckets rows.
-    joined = withb.join(F.broadcast(offsets), on=[*group_cols, b], how="inner")
+    # The offset table has at most groups x n_buckets rows; adaptive execution
+    # measures it after its stage runs and broadcasts it when it is small.
+    joined = withb.join(offsets, on=[*group_cols, b], how="inner")
     inner = Window.partitionBy(*group_cols, b).orderBy(*order)
     return joined.withColumn(rank_col, F.col("__offset") + F.row_number().over(inner)).drop(b, "__offset")
 

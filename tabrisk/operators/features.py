@@ -49,25 +49,29 @@ def align_input(df: DataFrame, features, id_col: str | None = None) -> DataFrame
 def fit_numeric(df: DataFrame, columns=NUMERIC_FEATURES) -> list[dict]:
     """Median fill value and the mean / population deviation of the filled column.
 
-    One aggregation computes, per column, the non-missing count, the exact
-    median (mean of the middle two for an even count), the mean and the
-    population variance of present values; the statistics of the filled
-    column follow by adding (n - present) copies of the median.  A column
+    One aggregation computes, per column, the non-missing count, the mean and
+    the population variance of present values, and ``exact_median`` the
+    exact median (mean of the middle two for an even count); the statistics
+    of the filled column follow by adding (n - present) copies of the median.  A column
     with no values is dropped; a zero deviation is replaced by 1.
     """
+    from tabrisk.operators.ordering import exact_median
+
     aggs = [F.count(F.lit(1)).alias("__n")]
     for c in columns:
         v = F.col(c).cast("double")
-        aggs += [F.count(v).alias(f"{c}|p"), F.median(v).alias(f"{c}|med"),
-                 F.avg(v).alias(f"{c}|avg"), F.var_pop(v).alias(f"{c}|var")]
+        aggs += [F.count(v).alias(f"{c}|p"), F.avg(v).alias(f"{c}|avg"), F.var_pop(v).alias(f"{c}|var")]
     row = df.agg(*aggs).first().asDict()
+    stack = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
+    long = df.selectExpr(f"stack({len(columns)}, {stack}) AS (column_name, v)")
+    medians = {r["column_name"]: r["median"] for r in exact_median(long, ["column_name"], "v").collect()}
     n = row["__n"]
     out = []
     for c in columns:
         p = row[f"{c}|p"]
         if not p:
             continue
-        med, mean_a, var_a = row[f"{c}|med"], row[f"{c}|avg"], row[f"{c}|var"] or 0.0
+        med, mean_a, var_a = medians[c], row[f"{c}|avg"], row[f"{c}|var"] or 0.0
         m = n - p
         mean = (p * mean_a + m * med) / n
         m2 = var_a * p + (med - mean_a) ** 2 * p * m / n

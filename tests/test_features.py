@@ -122,3 +122,17 @@ def test_feature_roles_and_alignment(spark):
     assert fx.align_input(df, ["gender", "age"], "record_id").columns == ["record_id", "gender", "age"]
     with pytest.raises(ValueError, match="bmi"):
         fx.align_input(df, ["age", "bmi"])
+
+
+def test_exact_median_matches_numpy(spark):
+    from tabrisk.operators.ordering import exact_median
+
+    rnd = random.Random(4)
+    rows = [("a", float(rnd.randint(0, 50))) for _ in range(1001)] + [("b", rnd.random()) for _ in range(2000)]
+    rows += [("c", 1.0), ("c", 2.0), ("c", 3.0), ("c", 4.0), ("c", None), ("d", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.present, r.median) for r in exact_median(df, ["g"], "v", accuracy=100).collect()}
+    for key in ("a", "b"):
+        vals = [v for k, v in rows if k == key]
+        assert got[key] == (len(vals), float(np.median(vals)))
+    assert got["c"] == (4, 2.5) and got["d"] == (0, None)

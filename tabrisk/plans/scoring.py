@@ -17,7 +17,8 @@ from tabrisk.operators import linear
 from tabrisk.operators.records import clean_records, training_rows
 from tabrisk.session import collect_bounded, read_table
 
-REFERENCE_MODEL = 101
+# The logistic model used by scoring jobs unless another model_id is given.
+DEFAULT_MODEL_ID = 101
 
 
 def _records(spark, data_dir, extra=()):
@@ -39,7 +40,7 @@ def score_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
                          predicted_label("probability").alias("predicted_label"))
 
 
-def misclassified_rows(spark: SparkSession, data_dir: str, model_id: int = REFERENCE_MODEL) -> DataFrame:
+def misclassified_rows(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Training records the model gets wrong, with features, label names and rounded probability."""
     model = linear.load_model(_terms(spark, data_dir), model_id)
     rows = training_rows(_records(spark, data_dir, ("diabetes",)))
@@ -53,8 +54,8 @@ def misclassified_rows(spark: SparkSession, data_dir: str, model_id: int = REFER
     )
 
 
-def clinic_tier_summary(spark: SparkSession, data_dir: str, model_id: int = REFERENCE_MODEL) -> DataFrame:
-    """Per clinic and tier under the reference model: records, confirmed positives, unknown labels."""
+def clinic_tier_summary(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """Per clinic and tier under the default logistic model: records, confirmed positives, unknown labels."""
     from tabrisk.functions.labels import encode_label
 
     model = linear.load_model(_terms(spark, data_dir), model_id)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions.tiers import predicted_label, risk_tier, round_half_even, tier_note
 from tabrisk.operators import linear
 from tabrisk.operators.quality import row_problems
-from tabrisk.plans.scoring import REFERENCE_MODEL, artifact_for_scoring
+from tabrisk.plans.scoring import DEFAULT_MODEL_ID, artifact_for_scoring
 from tabrisk.session import new_output_dir, read_table
 from tabrisk.sources.delimited import write_csv_per_key
 from tabrisk.sources.routing import route_uploads
@@ -41,7 +41,7 @@ def score_uploads(rows: DataFrame, model: linear.LinearModel) -> DataFrame:
     return rows.select("upload_id", F.col("row_no").alias("sample_no"), *tier_columns(p))
 
 
-def score_upload_batch(spark: SparkSession, data_dir: str, model_id: int = REFERENCE_MODEL) -> DataFrame:
+def score_upload_batch(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Every uploaded row scored into a risk tier with the stored logistic model."""
     model = linear.load_model(read_table(spark, data_dir, "model_terms"), model_id)
     return score_uploads(_rows(spark, data_dir), model)
@@ -56,7 +56,7 @@ def write_results(spark: SparkSession, results: DataFrame, path: str) -> DataFra
         "rows_written")
 
 
-def run_upload_batch(spark: SparkSession, data_dir: str, output: str, model_id: int = REFERENCE_MODEL) -> DataFrame:
+def run_upload_batch(spark: SparkSession, data_dir: str, output: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """The batch scoring job: load the model (a missing one is an error), score, write, report."""
     report = write_results(spark, score_upload_batch(spark, data_dir, model_id), output)
     for r in report.collect():
@@ -64,7 +64,7 @@ def run_upload_batch(spark: SparkSession, data_dir: str, output: str, model_id:
     return report
 
 
-def prediction_table_wide(spark: SparkSession, data_dir: str, model_id: int = REFERENCE_MODEL) -> DataFrame:
+def prediction_table_wide(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Each input row's features as given, patient_ref, the file's label as original_label, then the score."""
     model = linear.load_model(read_table(spark, data_dir, "model_terms"), model_id)
     rows = _rows(spark, data_dir)
@@ -106,7 +106,7 @@ def rejected_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
         "upload_id", "suffix", "reason")
 
 
-def upload_scoring_with_preview(spark: SparkSession, data_dir: str, model_id: int = REFERENCE_MODEL,
+def upload_scoring_with_preview(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID,
                                 n: int = PREVIEW_ROWS) -> DataFrame:
     """Per accepted upload: its first n scored rows by row number and its total row count.
 

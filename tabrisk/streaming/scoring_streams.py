@@ -15,7 +15,7 @@ from tabrisk.functions.tiers import risk_tier, round_half_even
 from tabrisk.operators import linear
 from tabrisk.operators.records import clean_records
 from tabrisk.plans.intake import parse_forms
-from tabrisk.plans.scoring import REFERENCE_MODEL
+from tabrisk.plans.scoring import DEFAULT_MODEL_ID
 from tabrisk.session import new_output_dir, read_table
 from tabrisk.sources.streams import stream_table
 from tabrisk.sources.versioned import latest_version, write_version
@@ -41,7 +41,7 @@ def scored_intake(forms: DataFrame, model: linear.LinearModel) -> DataFrame:
     )
 
 
-def start_intake_scoring(spark: SparkSession, data_dir: str, output: str, model_id: int = REFERENCE_MODEL,
+def start_intake_scoring(spark: SparkSession, data_dir: str, output: str, model_id: int = DEFAULT_MODEL_ID,
                          available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the form-scoring stream into a checkpointed Parquet file sink under ``output``."""
     model = linear.load_model(read_table(spark, data_dir, "model_terms"), model_id)
@@ -62,7 +62,7 @@ def score_intake_stream(spark: SparkSession, data_dir: str, output: str | None =
         "submission_id", "submitted_at", "status", "error_field", "risk_tier", "positive_probability")
 
 
-def start_tier_counts(spark: SparkSession, data_dir: str, output: str, model_id: int = REFERENCE_MODEL,
+def start_tier_counts(spark: SparkSession, data_dir: str, output: str, model_id: int = DEFAULT_MODEL_ID,
                       available_now: bool = True):
     """Running submissions per channel and outcome (tier or rejected), state in the checkpoint.
 
@@ -111,7 +111,7 @@ def _clean_stream(records: DataFrame) -> DataFrame:
     return deduped.withColumns(exprs)
 
 
-def start_record_scoring(spark: SparkSession, data_dir: str, output: str, model_id: int = REFERENCE_MODEL,
+def start_record_scoring(spark: SparkSession, data_dir: str, output: str, model_id: int = DEFAULT_MODEL_ID,
                          available_now: bool = True):
     """Score newly loaded records once each into a risk table keyed by record_id."""
     model = linear.load_model(read_table(spark, data_dir, "model_terms"), model_id)

@@ -38,7 +38,7 @@ def test_unseen_level_encodes_to_zeros(spark):
     assert fx.encode(other, state).first()[0] == 0.0
 
 
-def test_reference_preprocessing_example(spark):
+def test_two_row_preprocessing_example(spark):
     df = spark.createDataFrame([(40, "Male", 24.0), (55, "Female", 31.2)], "age bigint, gender string, bmi double")
     state = fx.fit_preprocessing(df, ["age", "bmi"], ["gender"])
     assert fx.encoded_names(state) == ["num__age", "num__bmi", "cat__gender_Male"]

@@ -190,3 +190,37 @@ def score_stability(spark: SparkSession, data_dir: str, bins: int = CALIBRATION_
         F.sum("n").cast("bigint").alias("scores"),
         F.sum((a - e) * F.log(a / e)).alias("psi"),
     )
+
+
+def clinic_score_stability(spark: SparkSession, data_dir: str, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Population stability index of each clinic's score distribution against its model version's.
+
+    Logged scores (repeated rows collapsed, NULL / NaN dropped) are joined to
+    the scored record's clinic; per model version, each clinic's bin shares
+    are compared with the version's shares over all clinics, floored at 1e-6.
+    A high index points to a clinic whose intake differs from the rest.
+    Only (version, clinic, bin) counts are shuffled after the join.
+    """
+    from pyspark.sql import Window
+
+    from tabrisk.operators.records import one_per_key
+
+    s = one_per_key(read_table(spark, data_dir, "risk_scores").select(
+        "score_id", "record_id", "model_version", "probability"), "score_id") \
+        .filter(F.col("probability").isNotNull() & ~F.isnan("probability"))
+    clinics = one_per_key(read_table(spark, data_dir, "health_records").select("record_id", "clinic_code"), "record_id")
+    b = F.least(F.greatest(F.floor(F.col("probability") * F.lit(bins)), F.lit(0)), F.lit(bins - 1)).cast("int")
+    counts = s.join(clinics, "record_id").groupBy("model_version", "clinic_code", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"))
+    overall = counts.groupBy("model_version", "bin").agg(F.sum("n").alias("nb"))
+    overall = overall.withColumn("e", F.col("nb") / F.sum("nb").over(Window.partitionBy("model_version")))
+    pairs = counts.select("model_version", "clinic_code").distinct()
+    grid = pairs.join(overall.select("model_version", "bin", "e"), "model_version")
+    filled = grid.join(counts, ["model_version", "clinic_code", "bin"], "left").fillna(0, subset=["n"])
+    shares = filled.withColumn("a", F.col("n") / F.sum("n").over(Window.partitionBy("model_version", "clinic_code")))
+    a = F.greatest(F.col("a"), F.lit(STABILITY_FLOOR))
+    e = F.greatest(F.col("e"), F.lit(STABILITY_FLOOR))
+    return shares.groupBy("clinic_code", "model_version").agg(
+        F.sum("n").cast("bigint").alias("scores"),
+        F.sum((a - e) * F.log(a / e)).alias("psi"),
+    )

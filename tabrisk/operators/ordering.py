@@ -121,7 +121,7 @@ def binned_auc(df: DataFrame, group_cols: list[str], score_col: str, label_col:
     )
 
 
-def exact_median(df: DataFrame, group_cols: list[str], value_col: str, accuracy: int = 100_000) -> DataFrame:
+def exact_median(df: DataFrame, group_cols: list[str], value_col: str, accuracy: int = 10_000) -> DataFrame:
     """Exact median (mean of the two middle values for an even count) of a column per group.
 
     A bounded quantile sketch first brackets the middle ranks: values at the

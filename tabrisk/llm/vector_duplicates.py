@@ -124,14 +124,19 @@ def duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataF
 
     fields = "vec_id bigint, copies bigint, label {}, embedding {}, ".format(*(rows.schema[n].dataType.simpleString() for n in ("label", "embedding")))
     indexed = saved(points.mapInArrow(index, fields + "list int, codes binary, error double, probes array<int>"), "duplicate-index")
-    sizes = indexed.groupBy("label", "list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
     columns = ["vec_id", "copies", "label", "embedding", "list", "codes", "error"]
-    members = indexed.join(sizes, ["label", "list"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
-    probes = indexed.drop("list").withColumn("list", F.explode("probes")).join(sizes, ["label", "list"]).withColumn(
+    # Lists that fit into one block together share it, so a query is sent once for all of them.
+    shards = indexed.groupBy("label").agg(F.least(F.lit(LISTS), F.ceil(F.count(F.lit(1)) / BLOCK)).cast("int").alias("shards"))
+    sharded = indexed.join(shards, "label").withColumn("shard", F.col("list") % F.col("shards"))
+    sizes = sharded.groupBy("label", "shard").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    members = sharded.join(sizes, ["label", "shard"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
+    visited = F.array_distinct(F.transform("probes", lambda p: p % F.col("shards")))
+    probes = sharded.withColumn("shard", F.explode(visited)).join(sizes, ["label", "shard"]).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    block = F.xxhash64("label", "list", "part").alias("block")
+    block = F.xxhash64("label", "shard", "part").alias("block")
 
     def build(members: pa.Table):
+        members = members.sort_by("list")
         return (*(members.column(n).to_numpy() for n in ("vec_id", "copies", "label", "error", "list")), _unit(matrix(members.column("embedding"), width)),
                 np.frombuffer(b"".join(members.column("codes").to_pylist()), np.uint8).reshape(-1, SUBSPACES))
 
@@ -140,7 +145,11 @@ def duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataF
         for low in range(0, rows.num_rows, QUERIES):
             part = rows.slice(low, QUERIES)
             own, unit = part.column("vec_id").to_numpy(), _unit(matrix(part.column("embedding"), width))
-            close = quantiser.distances(unit, lists[0], codes) <= reach + error + 1e-3
+            near = quantiser.probes(unit, reach)[1]
+            close = np.zeros((len(own), len(ids)), bool)
+            for cell in np.unique(lists):
+                q, (a, b) = np.flatnonzero(near[:, cell]), np.searchsorted(lists, [cell, cell + 1])
+                close[q, a:b] = quantiser.distances(unit[q], cell, codes[a:b]) <= reach + error[a:b] + 1e-3
             close &= (own[:, None] != ids) & (part.column("label").to_numpy()[:, None] == labels)
             q, m = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
             alike = close[np.ix_(q, m)] & (unit[q] @ units[m].T >= threshold)

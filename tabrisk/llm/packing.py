@@ -28,6 +28,8 @@ from tabrisk.session import read_table
 LENGTH = 2048
 # Documents packed together by one task.
 GROUP = 50_000
+# Times that the search empties or improves from the emptiest bin on before it settles.
+SEARCH_ROUNDS = 20
 END = "<|endoftext|>"
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -99,16 +101,21 @@ def _improve(donor: list[int], taker: list[int], sizes: list[int], room: int) ->
 
 
 def local_search(bins: list[list[int]], sizes: list[int], length: int = LENGTH) -> list[list[int]]:
-    """Empty underfull bins by exchanges until none helps or no fewer bins could hold the pieces."""
+    """Empty underfull bins by exchanges until none helps, no fewer bins could hold the pieces, or the rounds are over."""
     fill = [sum(sizes[i] for i in b) for b in bins]
     done = [b for b, f in zip(bins, fill) if f == length]
     left = sorted((b for b, f in zip(bins, fill) if f < length), key=lambda b: (sum(sizes[i] for i in b), b))
-    while len(left) > -(-sum(sizes[i] for b in left for i in b) // length):
-        donor, changed = left[0], False
-        for taker in reversed(left[1:]):
-            while donor and (room := length - sum(sizes[i] for i in taker)) and _improve(donor, taker, sizes, room):
-                changed = True
-            if not donor:
+    for _ in range(SEARCH_ROUNDS):
+        changed = False
+        if len(left) <= -(-sum(sizes[i] for b in left for i in b) // length):
+            break
+        for k, donor in enumerate(left):
+            for taker in reversed(left[k + 1:]):
+                while donor and (room := length - sum(sizes[i] for i in taker)) > 0 and _improve(donor, taker, sizes, room):
+                    changed = True
+                if not donor:
+                    break
+            if changed:
                 break
         if not changed:
             break

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabrisk.session import shared_dir
+
 # Buckets per group for ordered ranks.  The offset table has at most
 # groups x RANK_BUCKETS rows, which bounds what is broadcast.
 RANK_BUCKETS = 4096
@@ -43,37 +45,41 @@ def ranked_within(df: DataFrame, group_cols: list[str], bucket: Column, order: l
     return joined.withColumn(rank_col, F.col("__offset") + F.row_number().over(inner)).drop(b, "__offset")
 
 
+def running_totals(df: DataFrame, group_cols: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
+    """Add ``before_<v>``: the sum of each value over the group's rows with a smaller ``order_col``.
+
+    Rows with equal order share the result only if they are one row, so the
+    input has one row per group and order.  A range partitioning cuts the
+    rows into even runs, whatever the groups' sizes and the order's
+    distribution; the runs' sums are a small table whose own running sums
+    shift the windows inside the runs.  The runs are checkpointed, since a
+    second sampling could cut them elsewhere.
+    """
+    shared_dir(df.sparkSession)
+    runs = df.repartitionByRange(*group_cols, order_col).withColumn("__run", F.spark_partition_id()).checkpoint()
+    ahead = Window.partitionBy(*group_cols).orderBy("__run").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.groupBy(*group_cols, "__run").agg(*(F.sum(v).alias(f"__{v}") for v in value_cols)).select(
+        *group_cols, "__run", *(F.coalesce(F.sum(f"__{v}").over(ahead), F.lit(0)).alias(f"__{v}") for v in value_cols))
+    inside = Window.partitionBy(*group_cols, "__run").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    return runs.join(offsets, [*group_cols, "__run"]).withColumns(
+        {f"before_{v}": F.col(f"__{v}") + F.coalesce(F.sum(v).over(inside), F.lit(0)) for v in value_cols}
+    ).drop("__run", *(f"__{v}" for v in value_cols))
+
+
 def auc_from_counts(counts: DataFrame, group_cols: list[str], score_col: str,
-                    pos_col: str = "pos", neg_col: str = "neg", n_bins: int = 1024) -> DataFrame:
+                    pos_col: str = "pos", neg_col: str = "neg") -> DataFrame:
     """Exact ROC AUC per group from per-score positive and negative counts.
 
     ``counts`` has one row per group and distinct score.  AUC is
     sum(pos * (negatives scoring lower + neg / 2)) / (P * N): ties count one
-    half.  The running negative count is built from equal-width score bins
-    (a small prefix-summed table) plus a window inside each bin, so no group
-    is sorted in a single task.  NULL when a class is absent.
+    half.  NULL when a class is absent.
     """
     g = list(group_cols)
-    rng = counts.groupBy(*g).agg(F.min(score_col).alias("__lo"), F.max(score_col).alias("__hi"))
-    width = (F.col("__hi") - F.col("__lo")) / F.lit(float(n_bins))
-    binned = counts.join(rng, on=g, how="inner").withColumn(
-        "__bin",
-        F.when(width > 0, F.least(F.floor((F.col(score_col) - F.col("__lo")) / width), F.lit(n_bins - 1)))
-        .otherwise(F.lit(0))
-        .cast("int"),
-    )
-    bins = binned.groupBy(*g, "__bin").agg(F.sum(neg_col).alias("__bneg"))
-    wb = Window.partitionBy(*g).orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bins.select(*g, "__bin", F.coalesce(F.sum("__bneg").over(wb), F.lit(0)).alias("__off"))
-    wi = Window.partitionBy(*g, "__bin").orderBy(score_col).rowsBetween(Window.unboundedPreceding, -1)
-    below = (
-        binned.join(offsets, on=[*g, "__bin"], how="inner")
-        .withColumn("__below", F.col("__off") + F.coalesce(F.sum(neg_col).over(wi), F.lit(0)))
-    )
+    below = running_totals(counts, g, score_col, [neg_col])
     return below.groupBy(*g).agg(
         F.sum(pos_col).alias("positives"),
         F.sum(neg_col).alias("negatives"),
-        F.sum(F.col(pos_col) * (F.col("__below") + F.col(neg_col) / 2.0)).alias("__num"),
+        F.sum(F.col(pos_col) * (F.col(f"before_{neg_col}") + F.col(neg_col) / 2.0)).alias("__num"),
     ).select(
         *g,
         F.col("positives").cast("bigint").alias("positives"),

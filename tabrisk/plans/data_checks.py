@@ -11,6 +11,7 @@ from tabrisk.functions.labels import encode_label
 from tabrisk.functions.schema import RAW_FEATURES, LABEL, NUMERIC_FEATURES, TEXT_COLUMNS, DOUBLE_FEATURES
 from tabrisk.functions.text import nan_to_null, strip_unicode
 from tabrisk.operators import quality
+from tabrisk.operators.evaluation import utc_month
 from tabrisk.operators.records import one_per_key
 from tabrisk.session import read_table
 
@@ -107,6 +108,14 @@ def curate_health_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records kept out of the curated table, by reason and month of loading."""
+    _, quarantine = curated_records(_records(spark, data_dir))
+    reason = F.when(F.col(LABEL).isNull(), "missing_label").otherwise("unknown_label")
+    return quarantine.groupBy(reason.alias("reason"), utc_month("loaded_at").alias("load_month")).agg(
+        F.count_distinct("record_id").cast("bigint").alias("records"))
+
+
 def run_curation(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str) -> dict:
     """Write the curated table (upsert by record_id) and the quarantine; report counts.
 

@@ -39,6 +39,22 @@ def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_auc(_evaluation_set(spark, data_dir), ["model_version"], "probability", "label")
 
 
+def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision, recall and F1 per model version at each of its logged probabilities."""
+    from tabrisk.operators.ordering import running_totals
+
+    g = ["model_version"]
+    counts = _evaluation_set(spark, data_dir).groupBy(*g, F.col("probability").alias("threshold")).agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    totals = counts.groupBy(*g).agg(F.sum("pos").alias("all_pos"), F.sum("neg").alias("all_neg"))
+    fn, tn = F.col("before_pos"), F.col("before_neg")
+    cut = running_totals(counts, g, "threshold", ["pos", "neg"]).join(totals, g).select(
+        *g, "threshold", tn.cast("bigint").alias("tn"), (F.col("all_neg") - tn).cast("bigint").alias("fp"),
+        fn.cast("bigint").alias("fn"), (F.col("all_pos") - fn).cast("bigint").alias("tp"))
+    metrics = ev.metric_columns()
+    return cut.select("*", *(metrics[m].alias(m) for m in ("precision", "recall", "f1")))
+
+
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate ROC AUC per model version and month over 1000 probability bins."""
     return ev.monthly_binned_auc(_evaluation_set(spark, data_dir))
@@ -95,36 +111,19 @@ def dedupe_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_latest_scores(spark: SparkSession, log_rows: DataFrame, table_path: str) -> DataFrame:
-    """Upsert the latest-score table at ``table_path`` from the score log.
+    """Upsert the latest-score table under ``table_path`` from rows of the score log.
 
-    Only log rows arriving after the stored high-water mark of ``logged_at``
-    are read; a repeated log row carries the same ``logged_at`` as its first
-    copy, so it is never counted twice.  Stored and new rows merge per
-    (record_id, model_version): the later score wins and counts add up.
-    Rerunning on the same log adds nothing.
+    The distinct log rows are kept beside the table, so each record and model
+    version that gets rows, however late they come, is worked out anew from
+    all of its scores.  Rerunning on the same rows changes nothing.
     """
-    from tabrisk.sources.versioned import latest_version, write_version
+    from tabrisk.sources.versioned import upsert
 
-    current = latest_version(spark, table_path)
     keys = ["record_id", "model_version"]
-    if current is None:
-        merged_input, hwm = log_rows, None
-        old = None
-    else:
-        old = spark.read.parquet(current)
-        hwm = old.agg(F.max("log_high_water")).first()[0]
-        merged_input = log_rows.filter(F.col("logged_at") > F.lit(hwm)) if hwm is not None else log_rows
-    fresh = ev.latest_scores(merged_input)
-    new_hwm = log_rows.agg(F.max("logged_at")).first()[0]
-    if old is not None:
-        fresh = (
-            fresh.unionByName(old.drop("log_high_water"))
-            .groupBy(*keys)
-            .agg(F.max(F.struct("scored_at", "score_id", "probability")).alias("b"),
-                 F.sum("times_scored").cast("bigint").alias("times_scored"))
-            .select(*keys, "b.score_id", "b.scored_at", "b.probability", "times_scored")
-        )
-    return write_version(spark, fresh.withColumn("log_high_water", F.lit(new_hwm).cast("timestamp")), table_path)
+    rows = log_rows.select("score_id", *keys, "scored_at", "probability")
+    log = upsert(spark, rows, f"{table_path}/log", ["score_id", *keys], bucket_cols=keys)
+    fresh = ev.latest_scores(log.join(rows.select(*keys).distinct(), keys, "left_semi"))
+    return upsert(spark, fresh, f"{table_path}/latest", keys)
 
 
 def risk_tier_notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.functions.labels import label_name
+from tabrisk.functions.labels import encode_label, label_name
 from tabrisk.functions.schema import RAW_FEATURES
 from tabrisk.functions.tiers import predicted_label, risk_tier, round_half_even
+from tabrisk.operators import evaluation as ev
 from tabrisk.operators import linear
+from tabrisk.operators.ordering import exact_auc
 from tabrisk.operators.records import clean_records, training_rows
 from tabrisk.session import collect_bounded, read_table
 
@@ -56,8 +58,6 @@ def misclassified_rows(spark: SparkSession, data_dir: str, model_id: int = DEFAU
 
 def clinic_tier_summary(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Per clinic and tier under the default logistic model: records, confirmed positives, unknown labels."""
-    from tabrisk.functions.labels import encode_label
-
     model = linear.load_model(_terms(spark, data_dir), model_id)
     recs = clean_records(_records(spark, data_dir, ("clinic_code", "diabetes")))
     lab = encode_label("diabetes", trimmed=True)
@@ -170,3 +170,18 @@ def save_term_artifacts(spark: SparkSession, data_dir: str, path: str) -> DataFr
     )
     written = write_artifacts(out, path)
     return spark.read.schema(out.schema).json(written)
+
+
+def external_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every logistic model on labelled uploaded rows beside that on the health records."""
+    models = linear.load_models(_terms(spark, data_dir), family="logistic")
+    records = clean_records(_records(spark, data_dir, ("diabetes",))).select(
+        F.lit("internal").alias("source"), encode_label("diabetes", trimmed=True).alias("label"), *RAW_FEATURES)
+    uploads = read_table(spark, data_dir, "upload_rows").select(
+        F.lit("external").alias("source"), encode_label("class").alias("label"), *RAW_FEATURES)
+    labelled = records.unionByName(uploads).filter(F.col("label").isNotNull())
+    scored = linear.score_many(labelled, ["source", "label"], [(k, linear.probability(m)) for k, m in models.items()], "model_id")
+    scored = scored.withColumns({"model_id": F.col("model_id").cast("bigint"), "predicted": predicted_label("probability")})
+    keys = ["model_id", "source"]
+    return ev.classification_metrics(scored, keys).join(exact_auc(scored, keys, "probability", "label"), keys).select(
+        *keys, "n", "positives", "accuracy", "precision", "recall", "f1", "roc_auc")

@@ -13,13 +13,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabrisk.functions.schema import RAW_FEATURES
 from tabrisk.functions.tiers import predicted_label, risk_tier, round_half_even, tier_note
 from tabrisk.operators import linear
 from tabrisk.operators.quality import row_problems
+from tabrisk.operators.records import clean_records
 from tabrisk.plans.scoring import DEFAULT_MODEL_ID, artifact_for_scoring
 from tabrisk.session import new_output_dir, read_table
-from tabrisk.sources.delimited import write_csv_per_key
+from tabrisk.sources.delimited import read_written_csv, with_bom_header, write_csv_per_key
 from tabrisk.sources.routing import route_uploads
+from tabrisk.sources.versioned import new_version
 
 log = logging.getLogger(__name__)
 
@@ -48,22 +51,48 @@ def score_upload_batch(spark: SparkSession, data_dir: str, model_id: int = DEFAU
 
 
 def write_results(spark: SparkSession, results: DataFrame, path: str) -> DataFrame:
-    """Write one result CSV per upload and report each file's folder and row count."""
+    """Write one result CSV per upload and report each file's folder, rows, and rows per high and watch tier."""
     path = write_csv_per_key(results, path, "upload_id", order_col="sample_no")
-    back = spark.read.option("header", True).csv(path)
-    return back.groupBy("upload_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows_written")).select(
-        F.col("upload_id").cast("bigint"), F.concat(F.lit(path + "/upload_id="), F.col("upload_id")).alias("path"),
-        "rows_written")
+    return read_written_csv(spark, path).groupBy(F.col("upload_id").cast("bigint").alias("upload_id")).agg(
+        F.concat(F.lit(path + "/upload_id="), F.first("upload_id")).alias("path"),
+        F.count(F.lit(1)).cast("bigint").alias("rows_written"),
+        *(F.count_if(F.col("risk_tier") == t).cast("bigint").alias(f"{t}_rows") for t in ("high", "watch")))
 
 
-def run_upload_batch(spark: SparkSession, data_dir: str, output: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
-    """The batch scoring job: load the model (a missing one is an error), score, write, report."""
-    report = write_results(spark, score_upload_batch(spark, data_dir, model_id), output)
+def run_upload_batch(spark: SparkSession, data_dir: str, output: str, model_id: int = DEFAULT_MODEL_ID,
+                     artifact_id: int | None = None) -> DataFrame:
+    """The batch scoring job: load the model (a missing one is an error), score, write, report.
+
+    With ``artifact_id`` the rows are scored with that int8 artifact instead.
+    """
+    results = (score_upload_batch(spark, data_dir, model_id) if artifact_id is None
+               else score_upload_batch_int8(spark, data_dir, artifact_id))
+    report = write_results(spark, results, output)
     for r in report.collect():
         log.info("wrote %s (%d rows)", r["path"], r["rows_written"])
     return report
 
 
+def deliver_upload_results(spark: SparkSession, data_dir: str, output: str | None = None, model_id: int = DEFAULT_MODEL_ID,
+                           artifact_id: int = 1) -> DataFrame:
+    """Score every accepted upload with float and with int8 weights, write both results and the rejected list.
+
+    Result files go to ``float`` and ``int8`` under ``output``, the uploads that
+    no reader accepts to ``rejected``.  Returns one row per upload with the
+    rows written and the tiers found in each file.
+    """
+    output = output or new_output_dir(spark, "upload_delivery")
+    routed = route_uploads(read_table(spark, data_dir, "uploads")).select("upload_id", "accepted", "reason")
+    accepted = routed.filter("accepted").select("upload_id")
+    plain = write_results(spark, score_upload_batch(spark, data_dir, model_id).join(accepted, "upload_id", "left_semi"), f"{output}/float")
+    coded = write_results(spark, score_upload_batch_int8(spark, data_dir, artifact_id).join(accepted, "upload_id", "left_semi"), f"{output}/int8")
+    with_bom_header(routed.filter(~F.col("accepted")).select("upload_id", "reason")).write.option("header", True).csv(new_version(f"{output}/rejected"))
+    coded = coded.select("upload_id", F.col("high_rows").alias("int8_high_rows"), F.col("watch_rows").alias("int8_watch_rows"))
+    counts = ["rows_written", "high_rows", "watch_rows", "int8_high_rows", "int8_watch_rows"]
+    return routed.join(plain.drop("path"), "upload_id", "left").join(coded, "upload_id", "left").fillna(0, subset=counts).select(
+        "upload_id", "accepted", "reason", *counts)
+
+
 def prediction_table_wide(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Each input row's features as given, patient_ref, the file's label as original_label, then the score."""
     model = linear.load_model(read_table(spark, data_dir, "model_terms"), model_id)
@@ -148,6 +177,24 @@ def csv_export_with_bom(spark: SparkSession, data_dir: str, output: str | None =
     """
     path = write_csv_per_key(_rows(spark, data_dir), output or new_output_dir(spark, "upload_exports"), "upload_id",
                              order_col="row_no")
-    back = spark.read.option("header", True).csv(path)
-    return back.groupBy(F.col("upload_id").cast("bigint").alias("upload_id")).agg(
+    return read_written_csv(spark, path).groupBy(F.col("upload_id").cast("bigint").alias("upload_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_written"))
+
+
+def explain_risk_scores(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
+    """How far each input column moves an uploaded row's log-odds away from the average health record's.
+
+    A column's share is the weighted sum of the terms made from it.  The
+    average shares are one row, so explaining is a single scan of the uploads.
+    """
+    model = linear.load_model(read_table(spark, data_dir, "model_terms"), model_id)
+    shares: dict = {}
+    for term in model.terms:
+        part = F.lit(term.weight) * linear.term_value(term)
+        shares[term.source_column] = shares[term.source_column] + part if term.source_column in shares else part
+    records = clean_records(read_table(spark, data_dir, "health_records").select("record_id", *RAW_FEATURES))
+    means = records.agg(*(F.avg(s).alias(c) for c, s in shares.items())).first()
+    parts = F.array(*(F.struct(F.lit(c).alias("source_column"), F.lit(means[c]).cast("double").alias("baseline"), s.alias("share"))
+                      for c, s in shares.items()))
+    return _rows(spark, data_dir).select("upload_id", "row_no", F.explode(parts).alias("p")).select(
+        "upload_id", "row_no", "p.source_column", "p.baseline", (F.col("p.share") - F.col("p.baseline")).alias("contribution"))

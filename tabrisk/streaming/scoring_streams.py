@@ -18,14 +18,7 @@ from tabrisk.plans.intake import parse_forms
 from tabrisk.plans.scoring import DEFAULT_MODEL_ID
 from tabrisk.session import new_output_dir, read_table
 from tabrisk.sources.streams import stream_table
-from tabrisk.sources.versioned import latest_version, write_version
-
-# How long an identical re-delivery of a record may trail its first copy in
-# load time while still being recognised from state.  Re-deliveries carry the
-# same loaded_at as the first copy, so older ones fall behind the watermark
-# and are dropped as late rows: either way they never produce a second row.
-REDELIVERY_WINDOW = "30 days"
-
+from tabrisk.sources.versioned import latest_version, read_upserted, upsert, write_version
 
 def scored_intake(forms: DataFrame, model: linear.LinearModel) -> DataFrame:
     """Parse form submissions and score the accepted ones (works on batch and streaming frames)."""
@@ -95,30 +88,27 @@ def stream_tier_counts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def scored_records(records: DataFrame, model: linear.LinearModel) -> DataFrame:
-    cleaned = clean_records(records) if not records.isStreaming else _clean_stream(records)
+    """One row per record with its tier and rounded probability."""
     p = linear.probability(model)
-    return cleaned.select("record_id", "clinic_code", "loaded_at", risk_tier(p).alias("risk_tier"),
-                          round_half_even(p).alias("positive_probability"))
+    return clean_records(records).select("record_id", "clinic_code", "loaded_at", risk_tier(p).alias("risk_tier"),
+                                         round_half_even(p).alias("positive_probability"))
 
 
-def _clean_stream(records: DataFrame) -> DataFrame:
-    from tabrisk.functions.schema import DOUBLE_FEATURES, TEXT_COLUMNS
-    from tabrisk.functions.text import nan_to_null, strip_unicode
+def start_record_scoring(spark: SparkSession, data_dir: str, output: str, model_id: int = DEFAULT_MODEL_ID,
+                         available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Score newly loaded records into a risk table keyed by record_id.
 
-    deduped = records.withWatermark("loaded_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["record_id"])
-    exprs = {c: strip_unicode(c) for c in (*TEXT_COLUMNS, "clinic_code")}
-    exprs.update({c: nan_to_null(c) for c in DOUBLE_FEATURES})
-    return deduped.withColumns(exprs)
+    Every micro-batch is merged into the table by key.  Nothing depends on
+    load times, so records that arrive late are scored like any others, and a
+    batch that is repeated after a restart changes nothing.
+    """
+    model = linear.load_model(read_table(spark, data_dir, "model_terms"), model_id)
+    records = stream_table(spark, data_dir, "health_records", max_files_per_trigger)
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch.sparkSession, scored_records(batch, model), f"{output}/risk", ["record_id"])
 
-def start_record_scoring(spark: SparkSession, data_dir: str, output: str, model_id: int = DEFAULT_MODEL_ID,
-                         available_now: bool = True):
-    """Score newly loaded records once each into a risk table keyed by record_id."""
-    model = linear.load_model(read_table(spark, data_dir, "model_terms"), model_id)
-    records = stream_table(spark, data_dir, "health_records")
-    out = scored_records(records, model)
-    writer = (out.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{output}/_checkpoint").option("path", f"{output}/risk"))
+    writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -128,4 +118,4 @@ def score_new_records_stream(spark: SparkSession, data_dir: str, output: str | N
     output = output or new_output_dir(spark, "record_risk")
     q = start_record_scoring(spark, data_dir, output)
     q.awaitTermination()
-    return spark.read.parquet(f"{output}/risk")
+    return read_upserted(spark, f"{output}/risk")

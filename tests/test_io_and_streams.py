@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tabrisk.sources.delimited import (BOM, enable_legacy_charsets, read_csv_any_encoding, read_csv_na,
-                                       write_csv_per_key)
+                                       read_written_csv, write_csv_per_key)
 from tabrisk.sources.workbook import DamagedWorkbook, decode_first_sheet, read_workbooks
 
 
@@ -145,12 +145,97 @@ def test_mixed_upload_folder(spark, scratch_dir):
     assert [(r.suffix, r.reason) for r in rejected.collect()] == [(".xls", "unsupported file type: .xls")]
 
 
-def test_large_keys_are_split_into_ordered_files(spark, scratch_dir):
-    df = spark.createDataFrame([(1, i, f"r{i}") for i in range(1, 26)] + [(2, 1, "x")], "upload_id long, row_no int, v string")
-    out = write_csv_per_key(df, os.path.join(scratch_dir, "split"), "upload_id", order_col="row_no", rows_per_file=10)
-    files1 = sorted(f for f in os.listdir(os.path.join(out.replace("file:", ""), "upload_id=1")) if f.endswith(".csv"))
-    files2 = [f for f in os.listdir(os.path.join(out.replace("file:", ""), "upload_id=2")) if f.endswith(".csv")]
-    assert len(files1) == 3 and len(files2) == 1
-    back = read_csv_na(spark, os.path.join(out, "upload_id=1"), StructType([StructField("row_no", IntegerType()),
-                                                                            StructField("v", StringType())]))
-    assert sorted(r.row_no for r in back.collect()) == list(range(1, 26))
+def test_each_key_gets_one_ordered_file_that_counts_right(spark, scratch_dir):
+    rows = [(1, i, f"r{i}\nsecond line") for i in range(25, 0, -1)] + [(2, 1, 'say "hi"')]
+    df = spark.createDataFrame(rows, "upload_id long, row_no int, v string")
+    out = write_csv_per_key(df, os.path.join(scratch_dir, "keys"), "upload_id", order_col="row_no")
+    for key in (1, 2):
+        assert len([f for f in os.listdir(os.path.join(out, f"upload_id={key}")) if f.endswith(".csv")]) == 1
+    back = read_csv_na(spark, os.path.join(out, "upload_id=1"), StructType([StructField("row_no", IntegerType()), StructField("v", StringType())]))
+    assert [r.row_no for r in back.collect()] == list(range(1, 26))
+    counts = {r.upload_id: r["count"] for r in read_written_csv(spark, out).groupBy("upload_id").count().collect()}
+    assert counts == {1: 25, 2: 1}
+
+
+def test_any_file_name_and_quoted_text_is_read(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "names")
+    os.makedirs(root)
+    names = ["a b.csv", "50%.csv", "x+y.csv", "[1].csv"]
+    for name in names:
+        with open(os.path.join(root, name), "wb") as f:
+            f.write('id,name\n1,"said ""hi"", ok"\n2,"two\nlines"\n'.encode())
+    schema = StructType([StructField("id", LongType()), StructField("name", StringType())])
+    got = read_csv_any_encoding(spark, root, schema)
+    assert sorted((r.id, r.name) for r in got.collect()) == sorted([(1, 'said "hi", ok'), (2, "two\nlines")] * len(names))
+
+
+def test_workbook_suffix_in_any_case(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "case")
+    os.makedirs(root)
+    for name in ("a.Xlsx", "b.xLSM"):
+        with open(os.path.join(root, name), "wb") as f:
+            f.write(_workbook('<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2"><v>1</v></c></row>', ["age"]))
+    assert read_workbooks(spark, root, StructType([StructField("age", DoubleType())])).count() == 2
+
+
+def test_late_records_are_scored_after_a_restart(spark, small_dir, scratch_dir):
+    """Newer files arrive first, then older ones and repeated deliveries."""
+    from tabrisk.streaming.scoring_streams import score_new_records_stream
+
+    records = spark.read.parquet(os.path.join(small_dir, "health_records.parquet")).orderBy("loaded_at").coalesce(1)
+    cut = records.approxQuantile("record_id", [0.5], 0.0)[0]
+    middle = records.selectExpr("percentile(unix_seconds(loaded_at), 0.5)").first()[0]
+    data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "risk")
+    spark.read.parquet(os.path.join(small_dir, "model_terms.parquet")).write.parquet(f"{data}/model_terms.parquet")
+    newer = records.where(F.unix_seconds("loaded_at") > middle)
+    newer.write.parquet(f"{data}/health_records.parquet")
+    assert score_new_records_stream(spark, data, out).count() == newer.select("record_id").distinct().count()
+    records.where((F.unix_seconds("loaded_at") <= middle) | (F.col("record_id") > cut)).write.mode("append").parquet(f"{data}/health_records.parquet")
+    risk = score_new_records_stream(spark, data, out)
+    assert risk.count() == risk.select("record_id").distinct().count() == records.select("record_id").distinct().count()
+
+
+def test_latest_scores_take_late_and_tied_rows(spark, scratch_dir):
+    from tabrisk.plans.monitoring import write_latest_scores
+
+    kinds = "score_id long, record_id long, model_version string, scored_at timestamp, logged_at timestamp, probability double"
+    rows = [(1, 10, "a", "2024-01-02", "2024-01-05", 0.1), (2, 11, "a", "2024-01-01", "2024-01-05", 0.2)]
+    late = [(3, 10, "a", "2024-01-03", "2024-01-04", 0.3), (4, 11, "a", "2023-12-01", "2024-01-05", 0.4), (1, 10, "a", "2024-01-02", "2024-01-05", 0.1)]
+
+    def frame(data):
+        return spark.createDataFrame(data, kinds.replace("timestamp", "string")).selectExpr(
+            "score_id", "record_id", "model_version", "timestamp(scored_at) scored_at", "timestamp(logged_at) logged_at", "probability")
+
+    table = os.path.join(scratch_dir, "latest")
+    write_latest_scores(spark, frame(rows), table)
+    for _ in range(2):
+        got = write_latest_scores(spark, frame(late), table)
+        assert sorted((r.record_id, r.score_id, r.times_scored) for r in got.collect()) == [(10, 3, 2), (11, 2, 2)]
+
+
+def test_saved_pipeline_scores_uploads(spark, small_dir, scratch_dir):
+    from tabrisk.plans.modeling import score_with_pipeline, score_with_saved_pipeline
+
+    out = os.path.join(scratch_dir, "pipeline")
+    rows = spark.read.parquet(os.path.join(small_dir, "upload_rows.parquet"))
+    plain = score_with_saved_pipeline(spark, small_dir, out)
+    assert plain.count() == rows.count()
+    model = f"{out}/{os.listdir(out)[0]}/model"
+    padded = rows.withColumns({c: F.concat(F.lit(" \t"), c, F.lit("\u3000")) for c in ("gender", "smoking_history")}).withColumn("class", F.lit("x"))
+    assert score_with_pipeline(padded, model).exceptAll(plain).isEmpty()
+    near = score_with_pipeline(rows, model, int8=True).withColumnRenamed("positive_probability", "p8").join(plain, ["upload_id", "sample_no"])
+    assert near.selectExpr("max(abs(p8 - positive_probability))").first()[0] < 0.05
+    with pytest.raises(ValueError, match="age, bmi"):
+        score_with_pipeline(rows.drop("age", "bmi"), model)
+    with pytest.raises(Exception):
+        score_with_pipeline(rows, f"{out}/absent")
+
+
+def test_upload_delivery_writes_what_it_reports(spark, small_dir, scratch_dir):
+    from tabrisk.plans.uploads import deliver_upload_results
+
+    got = deliver_upload_results(spark, small_dir, os.path.join(scratch_dir, "delivery")).collect()
+    uploads = spark.read.parquet(os.path.join(small_dir, "uploads.parquet"))
+    sizes = {r.upload_id: r["count"] for r in spark.read.parquet(os.path.join(small_dir, "upload_rows.parquet")).groupBy("upload_id").count().collect()}
+    assert len(got) == uploads.count()
+    assert all(r.rows_written == (sizes.get(r.upload_id, 0) if r.accepted else 0) and (r.reason is None) == r.accepted for r in got)

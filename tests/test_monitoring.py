@@ -29,3 +29,19 @@ def test_binned_auc_within_bounds(spark, small_dir):
 def test_score_stability_is_non_negative(spark, small_dir):
     rows = monitoring.score_stability(spark, small_dir).collect()
     assert rows and all(r.psi >= 0 for r in rows)
+
+
+def test_tradeoff_and_auc_with_most_scores_near_zero(spark, tmp_path):
+    """Running totals are exact when nearly all scores crowd together."""
+    import numpy as np
+
+    from tabrisk.operators.ordering import exact_auc, running_totals
+
+    rng = np.random.default_rng(5)
+    scores = np.where(rng.random(4000) < 0.95, rng.random(4000) * 1e-3, rng.random(4000))
+    labels = (rng.random(4000) < 0.08 + scores / 2).astype(int)
+    df = spark.createDataFrame([("a", float(s), int(y)) for s, y in zip(scores, labels)], "g string, p double, label int")
+    expected = np.mean([(s > scores[labels == 0]).mean() for s in scores[labels == 1]])
+    assert abs(exact_auc(df, ["g"], "p", "label").first().roc_auc - expected) < 1e-12
+    totals = running_totals(df, ["g"], "p", ["label"]).orderBy("p").collect()
+    assert [r.before_label for r in totals] == [0, *np.cumsum(labels[np.argsort(scores)])[:-1]]

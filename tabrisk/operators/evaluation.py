@@ -35,7 +35,8 @@ def evaluation_set(scores: DataFrame, records: DataFrame, threshold: float = 0.5
         records.select("record_id", *record_cols, encode_label("diabetes").alias("label"))
         .filter(F.col("label").isNotNull())
     )
-    r = one_per_key(r, "record_id")
+    # Grouping by the join key alone lets the join reuse the shuffle; text columns would need a sort for it.
+    r = one_per_key(r, "record_id") if record_cols else r.groupBy("record_id").agg(F.max("label").alias("label"))
     return s.join(r, on="record_id", how="inner").withColumn("predicted", predicted_label("probability", threshold))
 
 

@@ -30,21 +30,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("bits_per_byte") <= MOST_BITS)).select("row.*")
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Put a key made of doc_id and text in place of doc_id, which may be null or stand for several texts."""
+    return docs.withColumn("__doc_id", F.col("doc_id")).withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
+def unkeyed(docs: DataFrame) -> DataFrame:
+    """Give documents from ``keyed`` their own doc_id back."""
+    return docs.withColumn("doc_id", F.col("__doc_id")).drop("__doc_id")
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every class of near duplicates."""
+    """Keep one document of every class of near duplicates, and one of repeated rows."""
+    docs = keyed(docs)
     kept = near_duplicate_classes(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    one = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return unkeyed(one.select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut out passages of over 50 words that an earlier document has; drop documents that were nothing else."""
-    cut = remove_passages(docs, saved(repeated_passages(docs, MIN_WORDS + 1), "pipeline-passages"))
+    """Cut out passages of over 50 words that another document keeps; drop documents that were nothing else."""
+    docs = keyed(docs)
+    cut = unkeyed(remove_passages(docs, saved(repeated_passages(docs, MIN_WORDS + 1), "pipeline-passages")))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).where(F.col("text").rlike(r"\S"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat and order the documents as the sources' target weights and schedules ask."""
-    return mix_corpus(docs)
+    return unkeyed(mix_corpus(keyed(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

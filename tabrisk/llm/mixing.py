@@ -93,11 +93,12 @@ def mix_corpus(docs: DataFrame, **settings) -> DataFrame:
     """Rows of ``docs`` in training order, each as often as the mix takes it.
 
     A copy that a source's target takes only in part is kept whole.  Rows with
-    equal doc_id and source are copies of one document.
+    equal doc_id and source, nulls included, are copies of one document.
     """
     plan = plan_mix(docs, **settings).select(F.col("doc_id").alias("__doc"), F.col("source").alias("__source"), "positions")
-    plan = plan.dropDuplicates(["__doc", "__source"]).withColumn("__due", F.explode("positions")).drop("positions")
-    joined = docs.join(plan, (docs["doc_id"] == plan["__doc"]) & docs["source"].eqNullSafe(plan["__source"]))
+    plan = plan.groupBy("__doc", "__source").agg(F.max("positions").alias("positions"))
+    plan = plan.withColumn("__due", F.explode("positions")).drop("positions")
+    joined = docs.join(plan, docs["doc_id"].eqNullSafe(plan["__doc"]) & docs["source"].eqNullSafe(plan["__source"]))
     return joined.repartitionByRange("__due", "__doc").sortWithinPartitions("__due", "__doc").select(*(docs[c] for c in docs.columns))
 
 

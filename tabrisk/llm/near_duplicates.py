@@ -143,12 +143,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD, recall
     five-word runs is at least ``threshold``; case and punctuation do not
     count.  A text of one to four words has one run.  A null text or one
     without words is linked to nothing.  Copies are compared as one document
-    and counted as many; rows that share a doc_id count as one document.
+    and counted as many; rows that share a doc_id count as one document, those
+    without one take no part.
     Returns doc_id, ``class_id`` (smallest doc_id reachable over links),
     ``n_links`` and ``kept`` (the document stands for its class).
     """
     sketch = _sketch(TREES, prefix_length(threshold, recall))
-    sketches = saved(docs.select("doc_id", "text").mapInArrow(sketch, "doc_id bigint, copy_key bigint, n_words bigint, nodes array<bigint>")
+    sketches = saved(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(sketch, "doc_id bigint, copy_key bigint, n_words bigint, nodes array<bigint>")
                      .dropDuplicates(["doc_id"]), "near-duplicate-sketches")
     copy = ["copy_key", "n_words"]
     heads = sketches.where("n_words > 0").groupBy(*copy).agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("copies"))

@@ -244,10 +244,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, likeness: flo
     it and is named in ``source_ids``.  Case and punctuation do not count.  At
     least ``likeness`` of a passage's words equal the source's.  Overlapping or
     adjoining passages are one.  Repeats within one document are not reported,
-    nor are rows with a null text.  Returns doc_id, ``first_word`` and
+    nor are rows with a null text or doc_id.  Returns doc_id, ``first_word`` and
     ``end_word`` (from 0, end excluded) and source_ids.
     """
-    texts = docs.select("doc_id", "text")
+    texts = docs.where("doc_id is not null").select("doc_id", "text")
     seeds = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, at int, again boolean")
     heads = seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"),

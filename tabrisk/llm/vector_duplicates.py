@@ -96,11 +96,11 @@ def duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataF
     zeros or holds null or non-finite components, or one without a label, is
     linked to nothing; a shorter one counts as ending in zeros.  Equal vectors
     are compared once and counted as many; of rows that share a vec_id one
-    counts.  Returns per vector vec_id, ``n_links``, ``component_id`` (the
+    counts, and those without one take no part.  Returns per vector vec_id, ``n_links``, ``component_id`` (the
     smallest vec_id reachable over links) and ``kept``.
     """
     usable = is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull()
-    rows = vectors.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("r")).select("vec_id", "r.*")
+    rows = vectors.where("vec_id is not null").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("r")).select("vec_id", "r.*")
     rows = saved(rows.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumns(
         {"key": F.xxhash64("embedding"), "key2": F.hash("embedding")}), "duplicate-vectors")
     copy = ["label", "key", "key2"]

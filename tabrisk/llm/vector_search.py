@@ -58,12 +58,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, pivots:
     """The ``k`` highest inner products of each query with any other vector.
 
     ``vectors`` has vec_id and ``vector``, an array of integers (bigint).  Rows
-    with a null vector or component take no part; a shorter vector counts as
+    with a null vec_id, vector or component take no part; a shorter vector counts as
     ending in zeros.  Rows that share a vec_id count as one.  Ties go to the
     smaller vec_id; a query with fewer than ``k`` candidates gets them all.
     Returns query_id, rank (from 1), vec_id and score.
     """
-    rows = vectors.where(is_finite(F.col("vector"))).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    rows = vectors.where(is_finite(F.col("vector")) & F.col("vec_id").isNotNull()).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     rows = saved(rows, "search-vectors")
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(pivots).collect()
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0

@@ -14,7 +14,7 @@ def test_search_matches_brute_force(spark, monkeypatch, block):
     rng = np.random.default_rng(0)
     points = rng.integers(-3, 4, (400, 4))
     points[100:250] = points[100]
-    rows = [(i, [int(x) for x in p]) for i, p in enumerate(points)] + [(400, None), (450, [1, None, 2, 3]), (500, [2])]
+    rows = [(i, [int(x) for x in p]) for i, p in enumerate(points)] + [(400, None), (450, [1, None, 2, 3]), (None, [9, 9, 9, 9]), (500, [2])]
     got = vector_search.top_inner_products(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") % 50 == 0, pivots=12)
     answers = {}
     for r in got.orderBy("query_id", "rank").collect():
@@ -44,7 +44,7 @@ def test_duplicate_vectors_match_brute_force(spark, monkeypatch, block):
     labels = [int(x) for x in rng.integers(0, 3, 500)]
     labels[3] = labels[2]
     rows = [(i, [float(np.float32(x)) for x in p], k) for i, (p, k) in enumerate(zip(points, labels))]
-    rows += [(500, None, 1), (501, [0.0] * 16, 1), (502, [float("nan")] * 16, 1), (503, [None] * 16, 1), (504, rows[0][1], None), (505, [], 1)]
+    rows += [(500, None, 1), (501, [0.0] * 16, 1), (502, [float("nan")] * 16, 1), (503, [None] * 16, 1), (504, rows[0][1], None), (505, [], 1), (None, rows[0][1], labels[0])]
     got = {r.vec_id: r for r in vector_duplicates.duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
     unit = np.array([r[1] for r in rows[:500]])
     unit /= np.linalg.norm(unit, axis=1)[:, None]

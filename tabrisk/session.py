@@ -46,6 +46,17 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tabrisk-runs/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a table to a fresh folder under the shared one and read it back.
+
+    Later steps scan the columns they need instead of repeating the work, and
+    a lost executor costs no more than the step at hand.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def collect_bounded(df: DataFrame, limit: int = DRIVER_ROW_LIMIT, what: str = "rows"):
     """Collect a small result, failing instead of pulling an unbounded one."""
     rows = df.limit(limit + 1).collect()

@@ -9,17 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.session import new_output_dir
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a new folder under the cluster's shared one and read it back.
-
-    It cuts the lineage: a lost executor costs no more than the step at hand.
-    """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tabrisk.session import stored as saved
 
 
 def block_join(members: DataFrame, probes: DataFrame, build: Callable[[pa.Table], object],

@@ -2,9 +2,11 @@
 
 Runs of six words, winnowed, are the seeds.  A seed that several documents
 have ties each of them to the first.  The seeds that two documents share are
-chained: in order in both texts, with a price on the gaps between them.  The
-words around a chain are then aligned, which finds where the passage really
-begins and ends.
+chained: in order in both texts, with a price on the gaps between them; a
+single seed is a chain too.  The words around a chain are then aligned, which
+finds where the repeated part really begins and ends.  Parts that adjoin are
+joined, whichever documents they come from, and what is long and alike enough
+is a passage.
 """
 
 from __future__ import annotations
@@ -22,14 +24,15 @@ from tabrisk.llm.words import shingle_hashes, slices, split_words, winnow
 from tabrisk.session import read_table
 
 SEED = 6
-WINDOW = 14
+# No longer than a seed, so the seeds of an exact passage cover it without gaps.
+WINDOW = 4
 MIN_WORDS = 50
 # Price of each word between two seeds of a chain, in either text.
 GAP_PRICE = 0.1
-# A passage may go on behind a differing word if enough equal ones follow.
-MISMATCH_PRICE = 3
-# Words aligned beyond the outer seeds; a longer equal run would hold another seed.
-MARGIN = SEED + WINDOW
+# A part may go on behind differing words if more equal ones follow; the likeness is judged on whole passages.
+MISMATCH_PRICE = 1
+# Words aligned on either side of a chain; chains on both sides of a stretch without seeds so meet across twice as many.
+MARGIN = 50
 
 
 def _seeds(batches):
@@ -41,12 +44,26 @@ def _seeds(batches):
             text = np.searchsorted(first, at, "right") - 1
             long = np.diff(words.first)[text] >= SEED
             at, text = at[long], text[long]
-            order = np.lexsort((at, hashes[at], text))
-            again = np.zeros(len(at), bool)
-            again[order[1:]] = (hashes[at][order[1:]] == hashes[at][order[:-1]]) & (text[order[1:]] == text[order[:-1]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[at].view(np.int64)), part.column("doc_id").take(pa.array(text)), pa.array((at - first[text]).astype(np.int32)), pa.array(again)],
-                ["seed", "doc_id", "at", "again"])
+                [pa.array(hashes[at].view(np.int64)), part.column("doc_id").take(pa.array(text)), pa.array((at - first[text]).astype(np.int32))],
+                ["seed", "doc_id", "at"])
+
+
+def _matches(batches):
+    """Seeds that an earlier document has, with their first place there; rows come sorted by seed, doc_id and place."""
+    head = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        seed, doc, at = (batch.column(n).to_numpy() for n in ("seed", "doc_id", "at"))
+        if head is not None:
+            seed, doc, at = (np.concatenate([[h], c]).astype(c.dtype) for h, c in zip(head, (seed, doc, at)))
+        new = np.concatenate([[True], seed[1:] != seed[:-1]])
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        head = seed[first[-1]], doc[first[-1]], at[first[-1]]
+        later = np.flatnonzero(doc != doc[first])
+        source = first[later]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[later], doc[source], at[later], at[source])], ["doc_id", "source_id", "at", "source_at"])
 
 
 class _Best:
@@ -124,21 +141,22 @@ def _groups(batches, keys: list[str]) -> Iterator[pa.Table]:
 def _chains(batches):
     """Chains of the matches between a document and a source, as runs of equal shift between the texts."""
     rows = []
-    for group in _groups(batches, ["doc_id", "source_id"]):
-        if group.num_rows < 2:
-            continue
-        ours, theirs = np.asarray(group.column("at")), np.asarray(group.column("source_at"))
-        shift = theirs - ours
-        if (shift == shift[0]).all() and (np.diff(ours) * 2 * GAP_PRICE < SEED).all():
-            chains = [slice(None)]
-        else:
-            chains = [c for c in chain_matches(ours.tolist(), theirs.tolist()) if len(c) > 1]
-        for chain in chains:
-            p, s = ours[chain], shift[chain]
-            edge = np.flatnonzero(np.diff(s)) + 1
-            begins, ends = p[np.concatenate([[0], edge])], p[np.concatenate([edge - 1, [-1]])] + SEED
-            shifts = s[np.concatenate([[0], edge])]
-            rows.append((group.column("doc_id")[0].as_py(), group.column("source_id")[0].as_py(), begins.tolist(), ends.tolist(), shifts.tolist()))
+    for group in _groups(batches, ["doc_id"]):
+        doc, number = group.column("doc_id")[0].as_py(), 0
+        source, at, there = (group.column(n).to_numpy() for n in ("source_id", "at", "source_at"))
+        cuts = [0, *(np.flatnonzero(source[1:] != source[:-1]) + 1).tolist(), len(source)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            ours, shift = at[a:b], there[a:b] - at[a:b]
+            if b - a == 1 or (shift == shift[0]).all() and (np.diff(ours) * 2 * GAP_PRICE < SEED).all():
+                rows.append((doc, int(source[a]), number, [int(ours[0])], [int(ours[-1]) + SEED], [int(shift[0])]))
+                number += 1
+                continue
+            for chain in chain_matches(ours.tolist(), there[a:b].tolist()):
+                p, s = ours[chain], shift[chain]
+                edge = np.flatnonzero(np.diff(s)) + 1
+                begins, ends = p[np.concatenate([[0], edge])], p[np.concatenate([edge - 1, [-1]])] + SEED
+                rows.append((doc, int(source[a]), number, begins.tolist(), ends.tolist(), s[np.concatenate([[0], edge])].tolist()))
+                number += 1
         if len(rows) >= 1000:
             yield _chain_batch(rows)
             rows = []
@@ -147,28 +165,35 @@ def _chains(batches):
 
 
 def _chain_batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 3)
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "source_id", "begins", "ends", "shifts"])
+    kinds = (pa.int64(), pa.int64(), pa.int32(), *[pa.list_(pa.int32())] * 3)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "source_id", "chain", "begins", "ends", "shifts"])
 
 
 def _cut(batches):
-    """Hashes of the words from ``low`` to ``high`` of each row's text."""
-    names = ["doc_id", "source_id", "begins", "ends", "shifts", "theirs"]
+    """Hashes of the words from ``low`` to ``high`` of the text that comes before the rows that ask for them."""
+    names = ["doc_id", "source_id", "chain", "theirs", "begins", "ends", "shifts"]
+    held = np.zeros(0, np.uint32)
     for batch in batches:
         for part in slices(batch):
-            ids = part.column("text_id").to_numpy(zero_copy_only=False)
-            new = np.concatenate([[True], ids[1:] != ids[:-1]])
-            words = split_words(part.column("text").filter(pa.array(new)))
-            small = words.hashes.astype(np.uint32)
-            begin, end = words.first[:-1][np.cumsum(new) - 1], words.first[1:][np.cumsum(new) - 1]
-            low = np.maximum(part.column("low").to_numpy(zero_copy_only=False), 0)
-            high = np.minimum(begin + part.column("high").to_numpy(zero_copy_only=False), end)
-            runs = [small[a:b].tobytes() for a, b in zip(begin + low, high)]
-            yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), pa.array(low, pa.int32()), pa.array(runs, pa.binary())], [*names, "low", "run"])
+            words = split_words(part.column("text"))
+            known = np.concatenate([held, words.hashes.astype(np.uint32)])
+            asks = part.column("text").is_null().to_numpy(zero_copy_only=False)
+            last = np.maximum.accumulate(np.where(asks, -1, np.arange(len(asks))))
+            begin = np.where(last < 0, 0, len(held) + words.first[last])
+            end = np.where(last < 0, len(held), len(held) + words.first[last + 1])
+            held = known[begin[-1]:end[-1]].copy()
+            if not asks.any():
+                continue
+            rows = part.filter(pa.array(asks))
+            begin, end = begin[asks], end[asks]
+            low = np.maximum(rows.column("low").to_numpy(), 0)
+            high = np.minimum(begin + rows.column("high").to_numpy(), end)
+            runs = [known[a:b].tobytes() for a, b in zip((begin + low).tolist(), high.tolist())]
+            yield pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), pa.array(low, pa.int32()), pa.array(runs, pa.binary())], [*names, "low", "run"])
 
 
 def _reach(equal: np.ndarray) -> int:
-    """How far a passage goes on over words that are equal or not."""
+    """How far a part goes on over words that are equal or not."""
     if not len(equal):
         return 0
     total = np.cumsum(np.where(equal, 1, -MISMATCH_PRICE))
@@ -176,62 +201,80 @@ def _reach(equal: np.ndarray) -> int:
     return best + 1 if total[best] > 0 else 0
 
 
-def align_chain(ours: np.ndarray, theirs: np.ndarray, begins, ends, shifts) -> tuple[int, int, int]:
-    """Begin, end and equal words of a chain's passage in our text.
+def align_chain(ours: np.ndarray, theirs: np.ndarray, begins, ends, shifts) -> tuple[int, np.ndarray]:
+    """Where a chain's part begins in our text, and which of its words equal the source's.
 
     Along each run of equal shift the words are compared one by one; where the
     shift changes, the words in between count as different unless they equal
     those at either shift.
     """
-    at = np.arange(len(ours))
 
     def equal(a: int, b: int, shift: int) -> np.ndarray:
-        there = at[a:b] + shift
-        inside = (there >= 0) & (there < len(theirs))
-        return inside & (ours[a:b] == theirs[np.clip(there, 0, len(theirs) - 1)])
+        same = np.zeros(max(b - a, 0), bool)
+        low, high = max(a, -shift), min(b, len(theirs) - shift)
+        if low < high:
+            same[low - a:high - a] = ours[low:high] == theirs[low + shift:high + shift]
+        return same
 
-    before = equal(0, begins[0], shifts[0])
+    before, after = equal(0, begins[0], shifts[0]), equal(ends[-1], len(ours), shifts[-1])
     begin = begins[0] - _reach(before[::-1])
-    end = ends[-1] + _reach(equal(ends[-1], len(ours), shifts[-1]))
-    same = int(equal(begin, ends[0], shifts[0]).sum())
+    parts = [before[begin:], equal(begins[0], ends[0], shifts[0])]
     for k in range(1, len(begins)):
         a, b = ends[k - 1], begins[k]
         if a < b:
-            same += int((equal(a, b, shifts[k - 1]) | equal(a, b, shifts[k])).sum())
-        same += int(equal(max(a, b), ends[k], shifts[k]).sum())
-    return begin, end, same + int(equal(ends[-1], end, shifts[-1]).sum())
+            parts.append(equal(a, b, shifts[k - 1]) | equal(a, b, shifts[k]))
+        parts.append(equal(max(a, b), ends[k], shifts[k]))
+    return begin, np.concatenate([*parts, after[:_reach(after)]])
+
+
+def alike_stretches(equal: np.ndarray, min_words: int, likeness: float) -> list[tuple[int, int]]:
+    """Longest stretches of at least ``min_words`` words of which ``likeness`` are equal, the outer ones among them."""
+    found, open_ = [], [(0, len(equal))]
+    while open_:
+        a, b = open_.pop()
+        if b - a < min_words or not equal[a:b].any():
+            continue
+        places = np.flatnonzero(equal[a:b])
+        # The share from place i to place j is high enough if the sum behind j is no lower than the one before i.
+        before = np.arange(len(places)) - likeness * places
+        lowest = np.minimum.accumulate(before)
+        begin = np.searchsorted(-lowest, -(before + 1 - likeness) - 1e-9)
+        sizes = places + 1 - places[begin]
+        best = int(np.argmax(sizes))
+        if sizes[best] >= min_words:
+            low, high = a + int(places[begin[best]]), a + int(places[best]) + 1
+            found.append((low, high))
+            open_ += [(a, low), (high, b)]
+    return sorted(found)
 
 
 def _passages(min_words: int, likeness: float):
     def run(batches):
         for group in _groups(batches, ["doc_id"]):
-            waiting, spans = {}, []
-            for row in group.to_pylist():
-                key = row["source_id"], row["begins"][0], row["shifts"][0]
-                other = waiting.pop(key, None)
-                if other is None or other["theirs"] == row["theirs"]:
-                    waiting[key] = row
-                    continue
-                mine, source = (other, row) if row["theirs"] else (row, other)
+            rows, parts = group.to_pylist(), []
+            for mine, source in zip(rows[::2], rows[1::2]):
                 low, off = mine["low"], mine["low"] - source["low"]
-                begin, end, same = align_chain(
+                begin, equal = align_chain(
                     np.frombuffer(mine["run"], np.uint32), np.frombuffer(source["run"], np.uint32), [b - low for b in mine["begins"]],
                     [e - low for e in mine["ends"]], [s + off for s in mine["shifts"]])
-                if same >= likeness * (end - begin):
-                    spans.append((begin + low, end + low, same, row["source_id"]))
-            merged: list[list] = []
-            for begin, end, same, source in sorted(spans):
-                if merged and begin <= merged[-1][1] + 1:
-                    merged[-1][1] = max(end, merged[-1][1])
-                    merged[-1][2].add(source)
-                else:
-                    merged.append([begin, end, {source}])
-            found = [m for m in merged if m[1] - m[0] >= min_words]
+                parts.append((begin + low, begin + low + len(equal), mine["source_id"], equal))
+            parts.sort(key=lambda p: p[:3])
+            found, at = [], 0
+            while at < len(parts):
+                begin, end, to = parts[at][0], parts[at][1], at + 1
+                # Words between two parts count as different; they may cost less than a seed earns.
+                while to < len(parts) and (parts[to][0] - end) * MISMATCH_PRICE < SEED:
+                    end, to = max(end, parts[to][1]), to + 1
+                if end - begin >= min_words:
+                    same = np.zeros(end - begin, bool)
+                    for a, b, _, equal in parts[at:to]:
+                        same[a - begin:b - begin] |= equal
+                    for a, b in alike_stretches(same, min_words, likeness):
+                        found.append((begin + a, begin + b, sorted({p[2] for p in parts[at:to] if p[0] < begin + b and p[1] > begin + a})))
+                at = to
             if found:
-                n = len(found)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([group.column("doc_id")[0].as_py()] * n, pa.int64()), pa.array([m[0] for m in found], pa.int32()),
-                     pa.array([m[1] for m in found], pa.int32()), pa.array([sorted(m[2]) for m in found], pa.list_(pa.int64()))],
+                    [pa.array([rows[0]["doc_id"]] * len(found), pa.int64()), *(pa.array(c, k) for c, k in zip(zip(*found), (pa.int32(), pa.int32(), pa.list_(pa.int64()))))],
                     ["doc_id", "first_word", "end_word", "source_ids"])
 
     return run
@@ -241,26 +284,27 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, likeness: flo
     """Passages of at least ``min_words`` words that a document shares with earlier ones.
 
     Earlier means a smaller doc_id, so the first document with a passage keeps
-    it and is named in ``source_ids``.  Case and punctuation do not count.  At
-    least ``likeness`` of a passage's words equal the source's.  Overlapping or
+    it and is named in ``source_ids``; a passage whose parts first stand in
+    several documents names them all.  Case and punctuation do not count.  At
+    least ``likeness`` of a passage's words equal the sources'.  Overlapping or
     adjoining passages are one.  Repeats within one document are not reported,
     nor are rows with a null text or doc_id.  Returns doc_id, ``first_word`` and
     ``end_word`` (from 0, end excluded) and source_ids.
     """
-    texts = docs.where("doc_id is not null").select("doc_id", "text")
-    seeds = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, at int, again boolean")
-    heads = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last"),
-        F.min_by("at", F.when(~F.col("again"), F.col("doc_id"))).alias("source_at")).where("last > source_id").drop("last")
-    matches = seeds.join(heads, "seed").where("doc_id <> source_id").select("doc_id", "source_id", "at", "source_at")
-    chains = saved(matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "at", "source_at").mapInArrow(
-        _chains, "doc_id bigint, source_id bigint, begins array<int>, ends array<int>, shifts array<int>"), "passage-chains")
-    low, high = F.col("begins")[0], F.element_at("ends", -1)
-    needs = chains.select("*", F.lit(False).alias("theirs"), F.col("doc_id").alias("text_id"), (low - MARGIN).alias("low"), (high + MARGIN).alias("high")).union(
-        chains.select("*", F.lit(True), "source_id", low + F.col("shifts")[0] - MARGIN, high + F.element_at("shifts", -1) + MARGIN))
-    runs = needs.join(texts.withColumnRenamed("doc_id", "text_id"), "text_id").mapInArrow(
-        _cut, "doc_id bigint, source_id bigint, begins array<int>, ends array<int>, shifts array<int>, theirs boolean, low int, run binary")
-    return runs.repartition("doc_id").sortWithinPartitions("doc_id", "source_id").mapInArrow(
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    seeds = texts.mapInArrow(_seeds, "seed bigint, doc_id bigint, at int")
+    matches = seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "at").mapInArrow(_matches, "doc_id bigint, source_id bigint, at int, source_at int")
+    kinds = "doc_id bigint, source_id bigint, chain int, {}begins array<int>, ends array<int>, shifts array<int>"
+    chains = saved(matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "at", "source_at").mapInArrow(_chains, kinds.format("")), "passage-chains")
+    low, high, none = F.col("begins")[0], F.element_at("ends", -1), F.lit(None).cast("array<int>")
+    ours = chains.select("*", F.lit(False).alias("theirs"), F.col("doc_id").alias("text_id"), (low - MARGIN).alias("low"), (high + MARGIN).alias("high"))
+    theirs = chains.select(
+        "doc_id", "source_id", "chain", none.alias("begins"), none.alias("ends"), none.alias("shifts"), F.lit(True).alias("theirs"), F.col("source_id").alias("text_id"),
+        (low + F.col("shifts")[0] - MARGIN).alias("low"), (high + F.element_at("shifts", -1) + MARGIN).alias("high"))
+    asked = ours.union(theirs).unionByName(texts.withColumnRenamed("doc_id", "text_id"), allowMissingColumns=True)
+    runs = asked.repartition("text_id").sortWithinPartitions("text_id", F.desc_nulls_last("text")).mapInArrow(
+        _cut, kinds.format("theirs boolean, ") + ", low int, run binary")
+    return runs.repartition("doc_id").sortWithinPartitions("doc_id", "chain", "theirs").mapInArrow(
         _passages(min_words, likeness), "doc_id bigint, first_word int, end_word int, source_ids array<bigint>")
 
 

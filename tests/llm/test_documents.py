@@ -88,6 +88,16 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert all(left[i] == texts[i] for i in (0, 2, 3, 5, 6, 7))
 
 
+def test_a_passage_of_lines_that_stand_singly_in_earlier_documents(spark):
+    """Made-up boilerplate: every line has an earlier document of its own."""
+    rng = random.Random(6)
+    lines = [made_up(rng, 9, 10**6) for _ in range(6)]
+    texts = [f"{made_up(rng, 30, 10**6)} {line} {made_up(rng, 30, 10**6)}" for line in lines]
+    texts += [f"{made_up(rng, 40, 10**6)} {' '.join(lines)} {made_up(rng, 10, 10**6)}" for _ in range(2)]
+    rows = {r.doc_id: r for r in passages.repeated_passages(frame(spark, texts), 51).collect()}
+    assert {i: (r.first_word, r.end_word) for i, r in rows.items()} == {6: (40, 94), 7: (40, 94)} and set(range(6)) <= set(rows[7].source_ids)
+
+
 def test_chains_rise_in_both_texts_and_break_at_gaps():
     assert passages.chain_matches([0, 10, 20, 500, 510], [5, 15, 2, 700, 710]) == [[0, 1], [3, 4], [2]]
 

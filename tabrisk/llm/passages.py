@@ -1,6 +1,6 @@
 """Passages that documents repeat from other documents, small changes included.
 
-Runs of six words, winnowed, are the seeds.  A seed that several documents
+Runs of five words, winnowed, are the seeds.  A seed that several documents
 have ties each of them to the first.  The seeds that two documents share are
 chained: in order in both texts, with a price on the gaps between them; a
 single seed is a chain too.  The words around a chain are then aligned, which
@@ -23,9 +23,10 @@ from tabrisk.llm.blocks import saved
 from tabrisk.llm.words import shingle_hashes, slices, split_words, winnow
 from tabrisk.session import read_table
 
-SEED = 6
+# Where a fifth of 50 words differs, five neighbouring ones are still equal in nearly every case.
+SEED = 5
 # No longer than a seed, so the seeds of an exact passage cover it without gaps.
-WINDOW = 4
+WINDOW = 5
 MIN_WORDS = 50
 # Price of each word between two seeds of a chain, in either text.
 GAP_PRICE = 0.1

@@ -98,6 +98,20 @@ def test_a_passage_of_lines_that_stand_singly_in_earlier_documents(spark):
     assert {i: (r.first_word, r.end_word) for i, r in rows.items()} == {6: (40, 94), 7: (40, 94)} and set(range(6)) <= set(rows[7].source_ids)
 
 
+def test_passages_near_the_promised_likeness_are_found(spark):
+    """Made-up passages of 60 words with 9 or 11 words changed at random inner places."""
+    rng = random.Random(8)
+    first, second = [], []
+    for k in range(200):
+        passage = made_up(rng, 60, 10**6).split()
+        first.append(f"{made_up(rng, 30, 10**6)} {' '.join(passage)} {made_up(rng, 30, 10**6)}")
+        for i in rng.sample(range(3, 57), 9 + k % 2 * 2):
+            passage[i] = f"new{rng.randrange(10**6)}"
+        second.append(f"{made_up(rng, 20, 10**6)} {' '.join(passage)} {made_up(rng, 20, 10**6)}")
+    rows = passages.repeated_passages(frame(spark, first + second), 51).collect()
+    assert len({r.doc_id for r in rows}) >= 196 and all(r.source_ids == [r.doc_id - 200] and 20 <= r.first_word < r.end_word <= 80 for r in rows)
+
+
 def test_chains_rise_in_both_texts_and_break_at_gaps():
     assert passages.chain_matches([0, 10, 20, 500, 510], [5, 15, 2, 700, 710]) == [[0, 1], [3, 4], [2]]
 

@@ -13,7 +13,7 @@ import base64
 import os
 import zlib
 from array import array
-from bisect import bisect_right
+from bisect import bisect_right, insort
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,8 @@ from tabrisk.session import read_table
 LENGTH = 2048
 # Documents packed together by one task.
 GROUP = 50_000
-# Times that the search empties or improves from the emptiest bin on before it settles.
-SEARCH_ROUNDS = 20
+# Underfull bins among which all pairs are tried at once; keeps a round's effort in proportion to the bins.
+SEARCH_BINS = 256
 END = "<|endoftext|>"
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -100,27 +100,51 @@ def _improve(donor: list[int], taker: list[int], sizes: list[int], room: int) ->
     return best[0] > 0
 
 
-def local_search(bins: list[list[int]], sizes: list[int], length: int = LENGTH) -> list[list[int]]:
-    """Empty underfull bins by exchanges until none helps, no fewer bins could hold the pieces, or the rounds are over."""
+def _settle(bins: list[list[int]], sizes: list[int], length: int) -> bool:
+    """Exchange pieces between the bins, in place, until no pair gains; tells if any did.
+
+    The emptiest bin gives first, to the fullest.  A pair is tried again only
+    after one of the two has changed.
+    """
     fill = [sum(sizes[i] for i in b) for b in bins]
-    done = [b for b, f in zip(bins, fill) if f == length]
-    left = sorted((b for b, f in zip(bins, fill) if f < length), key=lambda b: (sum(sizes[i] for i in b), b))
-    for _ in range(SEARCH_ROUNDS):
-        changed = False
-        if len(left) <= -(-sum(sizes[i] for b in left for i in b) // length):
-            break
-        for k, donor in enumerate(left):
-            for taker in reversed(left[k + 1:]):
-                while donor and (room := length - sum(sizes[i] for i in taker)) > 0 and _improve(donor, taker, sizes, room):
-                    changed = True
-                if not donor:
-                    break
-            if changed:
+    order = sorted((f, k) for k, f in enumerate(fill))
+    changed, tried, clock, at = [1] * len(bins), [0] * len(bins), 1, 0
+    while at < len(order):
+        d = order[at][1]
+        since, tried[d] = tried[d] if changed[d] <= tried[d] else 0, clock
+        for _, t in reversed(order[at + 1:]):
+            if changed[t] > since and fill[t] < length and _improve(bins[d], bins[t], sizes, length - fill[t]):
+                clock += 1
+                for k in (d, t):
+                    order.remove((fill[k], k))
+                    fill[k], changed[k] = sum(sizes[i] for i in bins[k]), clock
+                    if bins[k]:
+                        insort(order, (fill[k], k))
+                at = -1
                 break
-        if not changed:
+        at += 1
+    return clock > 1
+
+
+def local_search(bins: list[list[int]], sizes: list[int], length: int = LENGTH) -> list[list[int]]:
+    """Empty underfull bins by exchanges until none helps or no fewer bins could hold the pieces.
+
+    Many bins are searched in blocks.  By turns a block has bins of every fill
+    or those of similar fill, so what blocks leave over meets; the search ends
+    when neither way finds an exchange.
+    """
+    fill = lambda b: sum(sizes[i] for i in b)
+    done, left, idle, mixed = [], bins, 0, True
+    while idle < 2:
+        done += [b for b in left if fill(b) == length]
+        left = sorted((b for b in left if b and fill(b) < length), key=lambda b: (fill(b), b))
+        if len(left) <= -(-sum(map(fill, left)) // length):
             break
-        left = sorted((b for b in left if b), key=lambda b: (sum(sizes[i] for i in b), b))
-    return done + left
+        n = -(-len(left) // SEARCH_BINS)
+        blocks = [left[k::n] for k in range(n)] if mixed else [left[k:k + SEARCH_BINS] for k in range(0, len(left), SEARCH_BINS)]
+        idle = 0 if any([_settle(block, sizes, length) for block in blocks]) else idle + 1
+        mixed = not mixed
+    return done + [b for b in left if b]
 
 
 def pack(sizes: list[int], length: int = LENGTH) -> list[list[int]]:

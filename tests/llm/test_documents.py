@@ -210,6 +210,14 @@ def test_local_search_empties_bins():
     assert len(bins) == 4 and sorted(i for b in bins for i in b) == list(range(10)) and all(sum(sizes[i] for i in b) <= 10 for b in bins)
 
 
+def test_local_search_goes_on_until_no_exchange_helps():
+    rng = random.Random(5)
+    sizes = sorted((rng.randint(300, 700) for _ in range(1500)), reverse=True)
+    bins = packing.pack(sizes, 2048)
+    assert sorted(i for b in bins for i in b) == list(range(1500)) and all(sum(sizes[i] for i in b) <= 2048 for b in bins)
+    assert len(bins) <= 1.02 * sum(sizes) / 2048
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     sources = {i: rng.choice(["a", "a", "a", "b", "c", "é", None]) for i in range(300)}

@@ -126,6 +126,15 @@ def test_licence_notices_with_changed_words(spark):
     assert spans[0] == changed.rstrip(".") and spans[2] == "licensed under CC BY-SA 4.0" and 0.9 < got[0].coverage < 1
 
 
+def test_every_licence_is_told_from_those_with_like_wording(spark):
+    pairs = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
+    header = licenses.TEMPLATES["GPL"][0]
+    pairs += [(name, header.replace("GNU", f"GNU {word}")) for name, word in (("AGPL", "Affero"), ("LGPL", "Lesser"))]
+    got = sorted((r.doc_id, r.license) for r in licenses.find_licenses(frame(spark, [f"before {text} after" for _, text in pairs])).collect())
+    assert got == [(i, name) for i, (name, _) in enumerate(pairs)]
+    assert {"AGPL", "LGPL", "EPL", "CC0", "Unlicense"} <= set(licenses.TEMPLATES)
+
+
 def test_words_are_split_like_a_pattern_does():
     texts = ["Ab c,d", None, "", "é-1", "x" * 100, "x" * 100]
     got = words.split_words(pa.array(texts)[1:])

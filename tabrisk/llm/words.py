@@ -58,13 +58,36 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Hash the words of every text; a null text has none."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts in a row, and where each begins; a null text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw and offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
+    return data, offsets - offsets[0]
+
+
+def _byte_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which the hash of any run of bytes follows."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODE[data] * _power_tables(len(data) + 1)[0][:len(data)], out=sums[1:])
+    return sums
+
+
+def stem_hashes(texts: pa.Array, words: Words, lengths: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, which words are longer than so many bytes, and the hashes of their beginnings."""
+    data, offsets = text_bytes(texts)
+    sums, down = _byte_sums(data), _power_tables(len(data) + 1)[1]
+    start = words.start + np.repeat(offsets[:-1], np.diff(words.first))
+    for length in lengths:
+        longer = np.flatnonzero(words.end - words.start > length)
+        at = start[longer]
+        yield longer, mix(((sums[at + length] - sums[at]) * down[at]) ^ _BASE)
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Hash the words of every text; a null text has none."""
+    data, offsets = text_bytes(texts)
     n = len(data)
     solid = _IN_WORD[data]
     edge = np.zeros(n + 1, bool)
@@ -72,10 +95,8 @@ def split_words(texts: pa.Array) -> Words:
     joined = solid[1:] & solid[:-1] & ~edge[1:n]
     start = np.flatnonzero(solid & ~np.concatenate([[False], joined])[:n])
     end = np.flatnonzero(solid & ~np.concatenate([joined, [False]])[:n]) + 1
-    up, down = _power_tables(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODE[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start])
+    sums = _byte_sums(data)
+    hashes = mix((sums[end] - sums[start]) * _power_tables(n + 1)[1][start])
     first = np.searchsorted(start, offsets)
     base = np.repeat(offsets[:-1], np.diff(first))
     return Words(hashes, start - base, end - base, first)

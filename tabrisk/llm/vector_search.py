@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabrisk.llm.blocks import block_join, saved
-from tabrisk.llm.vectors import is_finite, matrix, squared_distances
+from tabrisk.llm.vectors import exact_products, is_finite, matrix, squared_distances
 from tabrisk.session import read_table
 
 PIVOTS = 64
@@ -24,12 +24,6 @@ QUERIES = 1024
 CELL_BLOCKS = 1 << 32
 
 
-def _exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inner products of integer vectors; floating-point units are used where they are exact."""
-    largest = float(np.abs(a).max(initial=0)) * float(np.abs(b).max(initial=0)) * a.shape[1]
-    return (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64) if largest < 2**53 else a @ b.T
-
-
 def _top(k: int, width: int):
     def build(rows: pa.Table):
         rows = rows.sort_by("vec_id")
@@ -40,7 +34,7 @@ def _top(k: int, width: int):
         for low in range(0, rows.num_rows, QUERIES):
             part = rows.slice(low, QUERIES)
             queries = part.column("vec_id").to_numpy()
-            scores = _exact_products(matrix(part.column("vector"), width, np.int64), vectors)
+            scores = exact_products(matrix(part.column("vector"), width, np.int64), vectors)
             own = queries[:, None] == ids
             scores[own] = np.iinfo(np.int64).min
             least = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(queries), np.iinfo(np.int64).min)

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from tabrisk.sources.delimited import (BOM, enable_legacy_charsets, read_csv_any_encoding, read_csv_na,
                                        read_written_csv, write_csv_per_key)
-from tabrisk.sources.workbook import DamagedWorkbook, decode_first_sheet, read_workbooks
+from tabrisk.sources.workbook import DamagedWorkbook, first_sheet_rows, read_workbooks
 
 
 def test_csv_per_key_has_bom_and_round_trips(spark, scratch_dir):
@@ -73,7 +73,7 @@ def test_workbook_cells_and_damage(spark, scratch_dir):
            '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2"><v>40</v></c><c r="C2" t="b"><v>1</v></c></row>'
            '<row r="3"><c r="B3"><v>7.5</v></c><c r="C3" t="str"><f>X</f><v>calc</v></c></row>')
     content = _workbook(xml, ["gender", "flag", " Male "])
-    assert decode_first_sheet(content) == [["gender", "age", "flag"], [" Male ", 40.0, True], [None, 7.5, "calc"]]
+    assert list(first_sheet_rows(content)) == [["gender", "age", "flag"], [" Male ", 40.0, True], [None, 7.5, "calc"]]
     root = os.path.join(scratch_dir, "wb")
     os.makedirs(root)
     with open(os.path.join(root, "7.XLSX"), "wb") as f:
@@ -86,7 +86,7 @@ def test_workbook_cells_and_damage(spark, scratch_dir):
     with pytest.raises(Exception, match="8.xlsx"):
         read_workbooks(spark, root, schema).collect()
     with pytest.raises(DamagedWorkbook):
-        decode_first_sheet(b"garbage")
+        list(first_sheet_rows(b"garbage"))
 
 
 def test_intake_stream_restart_adds_no_duplicates(spark, small_dir, scratch_dir):

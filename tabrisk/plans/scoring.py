@@ -17,7 +17,8 @@ from tabrisk.operators import evaluation as ev
 from tabrisk.operators import linear
 from tabrisk.operators.ordering import exact_auc
 from tabrisk.operators.records import clean_records, training_rows
-from tabrisk.session import collect_bounded, read_table
+from tabrisk.session import collect_bounded, new_output_dir, read_table
+from tabrisk.sources.portable import load_portable_models, write_portable_models
 
 # The logistic model used by scoring jobs unless another model_id is given.
 DEFAULT_MODEL_ID = 101
@@ -42,6 +43,15 @@ def score_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
                          predicted_label("probability").alias("predicted_label"))
 
 
+def score_with_portable_int8(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Pack every logistic model into one int8 file, and score the uploaded rows with nothing but these files."""
+    path = write_portable_models(_terms(spark, data_dir), output or new_output_dir(spark, "portable_models"))
+    models = load_portable_models(spark, path)
+    rows = read_table(spark, data_dir, "upload_rows").select("upload_id", F.col("row_no").alias("sample_no"), *RAW_FEATURES)
+    scored = linear.score_many(rows, ["upload_id", "sample_no"], list(models.items()), "model_id")
+    return scored.select(F.col("model_id").cast("bigint"), "upload_id", "sample_no", risk_tier("probability").alias("risk_tier"), "probability")
+
+
 def misclassified_rows(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:
     """Training records the model gets wrong, with features, label names and rounded probability."""
     model = linear.load_model(_terms(spark, data_dir), model_id)

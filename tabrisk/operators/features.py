@@ -152,6 +152,25 @@ def encoded_columns(state: dict, nan_as_missing: bool = True) -> list[tuple[str,
     return out
 
 
+# Above this many levels a column's one-hot part is one expression over the list of levels.
+WIDE_LEVELS = 32
+
+
+def _one_hot(filled: Column, levels: list[str]) -> Column:
+    return F.transform(F.array(*map(F.lit, levels)), lambda level: (level == filled).cast("double"))
+
+
+def encoded_array(state: dict) -> Column:
+    """All encoded features of a row as one array; its size in the plan does not grow with wide vocabularies."""
+    parts = [F.array(*[e for _, e in encoded_columns({**state, "categorical": []})])] if state["numeric"] else []
+    for s in state["categorical"]:
+        if len(s["levels"]) > WIDE_LEVELS:
+            parts.append(_one_hot(F.coalesce(F.col(s["column"]).cast("string"), F.lit(s["fill_level"])), [lv["level"] for lv in s["levels"]]))
+        else:
+            parts.append(F.array(*[e for _, e in encoded_columns({"numeric": [], "categorical": [s]})]))
+    return F.concat(*parts)
+
+
 def slot(i: int) -> str:
     """Column name of the i-th (0-based) encoded feature in a wide matrix.
 

@@ -10,8 +10,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tabrisk.functions.tiers import risk_tier, round_half_even, tier_note
 from tabrisk.operators import linear
-from tabrisk.sources.delimited import read_csv_in_order, with_bom_header
-from tabrisk.sources.versioned import new_version
+from tabrisk.sources.delimited import read_csv_in_order, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +35,7 @@ def run_csv_scoring(spark: SparkSession, path: str, model: linear.LinearModel, o
     The files in the folder follow each other in file order, each with a
     header and a byte-order mark.  A rerun writes a newer folder under ``output``.
     """
-    target = new_version(output)
     results = score_csv_file(spark, path, model, with_features)
-    with_bom_header(results.repartitionByRange("sample_no").sortWithinPartitions("sample_no")).write.option("header", True).option("escape", '"').csv(target)
-    schema = ", ".join(f"`{c}` string" for c in results.columns)
-    rows = spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True).csv(target).count()
+    target, rows = write_csv(results.repartitionByRange("sample_no").sortWithinPartitions("sample_no"), output)
     log.info("wrote %s (%d rows)", target, rows)
     return target, rows

@@ -19,8 +19,8 @@ from tabrisk.operators import linear
 from tabrisk.operators.quality import row_problems
 from tabrisk.operators.records import clean_records
 from tabrisk.plans.scoring import DEFAULT_MODEL_ID, artifact_for_scoring
-from tabrisk.session import new_output_dir, read_table
-from tabrisk.sources.delimited import read_written_csv, with_bom_header, write_csv_per_key
+from tabrisk.session import new_output_dir, read_table, stored
+from tabrisk.sources.delimited import read_written_csv, with_bom_header, write_csv_per_key, write_empty_csv
 from tabrisk.sources.routing import route_uploads
 from tabrisk.sources.versioned import new_version
 
@@ -50,13 +50,27 @@ def score_upload_batch(spark: SparkSession, data_dir: str, model_id: int = DEFAU
     return score_uploads(_rows(spark, data_dir), model)
 
 
-def write_results(spark: SparkSession, results: DataFrame, path: str) -> DataFrame:
-    """Write one result CSV per upload and report each file's folder, rows, and rows per high and watch tier."""
+def write_results(spark: SparkSession, results: DataFrame, path: str, uploads: DataFrame | None = None) -> DataFrame:
+    """Write one result CSV per upload and report each file's folder, rows, and rows per high and watch tier.
+
+    Those of ``uploads`` (upload_id) without rows get a file with only the header.
+    """
     path = write_csv_per_key(results, path, "upload_id", order_col="sample_no")
-    return read_written_csv(spark, path).groupBy(F.col("upload_id").cast("bigint").alias("upload_id")).agg(
-        F.concat(F.lit(path + "/upload_id="), F.first("upload_id")).alias("path"),
+    written = read_written_csv(spark, path, results.columns).withColumn("upload_id", F.col("upload_id").cast("bigint"))
+    report = written.groupBy("upload_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_written"),
         *(F.count_if(F.col("risk_tier") == t).cast("bigint").alias(f"{t}_rows") for t in ("high", "watch")))
+    if uploads is not None:
+        counts = [c for c in report.columns if c != "upload_id"]
+        report = stored(uploads.join(report, "upload_id", "left").fillna(0, subset=counts), "upload-report")
+        write_empty_csv(report.where("rows_written = 0").select("upload_id"), path, [c for c in results.columns if c != "upload_id"])
+    return report.withColumn("path", F.concat(F.lit(path + "/upload_id="), F.col("upload_id")))
+
+
+def log_files(report: DataFrame) -> None:
+    """Log path and row count of every written file (one per upload)."""
+    for r in report.select("path", "rows_written").toLocalIterator():
+        log.info("wrote %s (%d rows)", r["path"], r["rows_written"])
 
 
 def run_upload_batch(spark: SparkSession, data_dir: str, output: str, model_id: int = DEFAULT_MODEL_ID,
@@ -68,8 +82,7 @@ def run_upload_batch(spark: SparkSession, data_dir: str, output: str, model_id:
     results = (score_upload_batch(spark, data_dir, model_id) if artifact_id is None
                else score_upload_batch_int8(spark, data_dir, artifact_id))
     report = write_results(spark, results, output)
-    for r in report.collect():
-        log.info("wrote %s (%d rows)", r["path"], r["rows_written"])
+    log_files(report)
     return report
 
 
@@ -84,8 +97,12 @@ def deliver_upload_results(spark: SparkSession, data_dir: str, output: str | Non
     output = output or new_output_dir(spark, "upload_delivery")
     routed = route_uploads(read_table(spark, data_dir, "uploads")).select("upload_id", "accepted", "reason")
     accepted = routed.filter("accepted").select("upload_id")
-    plain = write_results(spark, score_upload_batch(spark, data_dir, model_id).join(accepted, "upload_id", "left_semi"), f"{output}/float")
-    coded = write_results(spark, score_upload_batch_int8(spark, data_dir, artifact_id).join(accepted, "upload_id", "left_semi"), f"{output}/int8")
+    scored = {"float": score_upload_batch(spark, data_dir, model_id),
+              "int8": score_upload_batch_int8(spark, data_dir, artifact_id).drop("predicted_label")}
+    reports = {kind: write_results(spark, rows.join(accepted, "upload_id", "left_semi"), f"{output}/{kind}", accepted) for kind, rows in scored.items()}
+    for report in reports.values():
+        log_files(report)
+    plain, coded = reports["float"], reports["int8"]
     with_bom_header(routed.filter(~F.col("accepted")).select("upload_id", "reason")).write.option("header", True).csv(new_version(f"{output}/rejected"))
     coded = coded.select("upload_id", F.col("high_rows").alias("int8_high_rows"), F.col("watch_rows").alias("int8_watch_rows"))
     counts = ["rows_written", "high_rows", "watch_rows", "int8_high_rows", "int8_watch_rows"]
@@ -175,10 +192,12 @@ def csv_export_with_bom(spark: SparkSession, data_dir: str, output: str | None =
     Rerunning into the same folder writes a new version that supersedes the
     earlier files.
     """
-    path = write_csv_per_key(_rows(spark, data_dir), output or new_output_dir(spark, "upload_exports"), "upload_id",
-                             order_col="row_no")
-    return read_written_csv(spark, path).groupBy(F.col("upload_id").cast("bigint").alias("upload_id")).agg(
+    rows = _rows(spark, data_dir)
+    path = write_csv_per_key(rows, output or new_output_dir(spark, "upload_exports"), "upload_id", order_col="row_no")
+    report = read_written_csv(spark, path, rows.columns).groupBy(F.col("upload_id").cast("bigint").alias("upload_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_written"))
+    log_files(report.withColumn("path", F.concat(F.lit(path + "/upload_id="), F.col("upload_id"))))
+    return report
 
 
 def explain_risk_scores(spark: SparkSession, data_dir: str, model_id: int = DEFAULT_MODEL_ID) -> DataFrame:

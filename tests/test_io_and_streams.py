@@ -153,8 +153,8 @@ def test_each_key_gets_one_ordered_file_that_counts_right(spark, scratch_dir):
         assert len([f for f in os.listdir(os.path.join(out, f"upload_id={key}")) if f.endswith(".csv")]) == 1
     back = read_csv_na(spark, os.path.join(out, "upload_id=1"), StructType([StructField("row_no", IntegerType()), StructField("v", StringType())]))
     assert [r.row_no for r in back.collect()] == list(range(1, 26))
-    counts = {r.upload_id: r["count"] for r in read_written_csv(spark, out).groupBy("upload_id").count().collect()}
-    assert counts == {1: 25, 2: 1}
+    counts = {r.upload_id: r["count"] for r in read_written_csv(spark, out, df.columns).groupBy("upload_id").count().collect()}
+    assert counts == {"1": 25, "2": 1}
 
 
 def test_any_file_name_and_quoted_text_is_read(spark, scratch_dir):
@@ -221,6 +221,8 @@ def test_saved_pipeline_scores_uploads(spark, small_dir, scratch_dir):
     plain = score_with_saved_pipeline(spark, small_dir, out)
     assert plain.count() == rows.count()
     model = f"{out}/{os.listdir(out)[0]}/model"
+    written = f"{out}/{os.listdir(out)[0]}/results"
+    assert spark.read.option("header", True).csv(f"{written}/{os.listdir(written)[0]}").count() == plain.count()
     padded = rows.withColumns({c: F.concat(F.lit(" \t"), c, F.lit("\u3000")) for c in ("gender", "smoking_history")}).withColumn("class", F.lit("x"))
     assert score_with_pipeline(padded, model).exceptAll(plain).isEmpty()
     near = score_with_pipeline(rows, model, int8=True).withColumnRenamed("positive_probability", "p8").join(plain, ["upload_id", "sample_no"])
@@ -232,10 +234,28 @@ def test_saved_pipeline_scores_uploads(spark, small_dir, scratch_dir):
 
 
 def test_upload_delivery_writes_what_it_reports(spark, small_dir, scratch_dir):
-    from tabrisk.plans.uploads import deliver_upload_results
+    from tabrisk.plans.uploads import csv_export_with_bom, deliver_upload_results
 
-    got = deliver_upload_results(spark, small_dir, os.path.join(scratch_dir, "delivery")).collect()
+    # The small tables, with one accepted upload that has lost its rows.
+    rows = spark.read.parquet(os.path.join(small_dir, "upload_rows.parquet"))
     uploads = spark.read.parquet(os.path.join(small_dir, "uploads.parquet"))
-    sizes = {r.upload_id: r["count"] for r in spark.read.parquet(os.path.join(small_dir, "upload_rows.parquet")).groupBy("upload_id").count().collect()}
+    bare = uploads.where(F.lower("file_name").endswith(".csv")).first().upload_id
+    for name in ("uploads", "model_terms", "int8_artifacts"):
+        spark.read.parquet(os.path.join(small_dir, f"{name}.parquet")).write.parquet(f"{scratch_dir}/data/{name}.parquet")
+    rows = rows.where(F.col("upload_id") != bare)
+    rows.write.parquet(f"{scratch_dir}/data/upload_rows.parquet")
+    got = deliver_upload_results(spark, f"{scratch_dir}/data", f"{scratch_dir}/delivery").collect()
+    sizes = {r.upload_id: r["count"] for r in rows.groupBy("upload_id").count().collect()}
     assert len(got) == uploads.count()
     assert all(r.rows_written == (sizes.get(r.upload_id, 0) if r.accepted else 0) and (r.reason is None) == r.accepted for r in got)
+    for kind in ("float", "int8"):
+        version, = os.listdir(f"{scratch_dir}/delivery/{kind}")
+        folders = {int(d[10:]): f"{scratch_dir}/delivery/{kind}/{version}/{d}" for d in os.listdir(f"{scratch_dir}/delivery/{kind}/{version}") if "=" in d}
+        assert set(folders) == {r.upload_id for r in got if r.accepted}
+        for upload, folder in folders.items():
+            file, = (f for f in os.listdir(folder) if f.startswith("part-"))
+            with open(f"{folder}/{file}", encoding="utf-8") as f:
+                lines = f.read().splitlines()
+            assert lines[0] == BOM + "sample_no,risk_tier,positive_probability,note" and len(lines) == 1 + sizes.get(upload, 0)
+    rows.where("false").write.parquet(f"{scratch_dir}/none/upload_rows.parquet")
+    assert csv_export_with_bom(spark, f"{scratch_dir}/none", f"{scratch_dir}/export").count() == 0

@@ -116,23 +116,20 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("record_id").cast("bigint").alias("records"))
 
 
-def run_curation(spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str) -> dict:
-    """Write the curated table (upsert by record_id) and the quarantine; report counts.
+def run_curation(raw: DataFrame, table_path: str, quarantine_path: str) -> dict:
+    """Add a load's curated records and quarantined rows to their tables; report this load's counts.
 
-    A rerun after new loads merges by record_id, so records already curated
-    are not duplicated.
+    ``current_rows`` reads either table with one row per record_id, so a
+    record that is loaded again is not duplicated.
     """
-    from tabrisk.sources.versioned import upsert
+    from tabrisk.sources.versioned import append_rows
 
     curated, quarantine = curated_records(raw)
-    stored = upsert(spark, curated, table_path, ["record_id"])
-    q = upsert(spark, quarantine, quarantine_path, ["record_id"])
-    counts = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("record_id").alias("records")).first()
-    report = {
-        "rows_read": counts["rows"],
-        "collapsed": counts["rows"] - counts["records"],
-        "kept": stored.count(),
-        "quarantined": q.count(),
-    }
+    append_rows(curated, table_path)
+    append_rows(quarantine, quarantine_path)
+    counts = raw.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("record_id").alias("records"),
+                     F.count_distinct(F.when(encode_label(LABEL).isNull(), F.col("record_id"))).alias("quarantined")).first()
+    report = {"rows_read": counts["rows"], "collapsed": counts["rows"] - counts["records"],
+              "kept": counts["records"] - counts["quarantined"], "quarantined": counts["quarantined"]}
     log.info("curation: %s", report)
     return report

@@ -111,19 +111,20 @@ def dedupe_score_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_latest_scores(spark: SparkSession, log_rows: DataFrame, table_path: str) -> DataFrame:
-    """Upsert the latest-score table under ``table_path`` from rows of the score log.
+    """Bring the latest-score table under ``table_path`` up to date with rows of the score log.
 
-    The distinct log rows are kept beside the table, so each record and model
-    version that gets rows, however late they come, is worked out anew from
-    all of its scores.  Rerunning on the same rows changes nothing.
+    The log rows are kept beside the table, so each record and model version
+    that gets rows, however late they come, is worked out anew from all of
+    its scores.  Rerunning on the same rows changes nothing.
     """
-    from tabrisk.sources.versioned import upsert
+    from tabrisk.sources.versioned import append_rows, current_rows
 
     keys = ["record_id", "model_version"]
     rows = log_rows.select("score_id", *keys, "scored_at", "probability")
-    log = upsert(spark, rows, f"{table_path}/log", ["score_id", *keys], bucket_cols=keys)
-    fresh = ev.latest_scores(log.join(rows.select(*keys).distinct(), keys, "left_semi"))
-    return upsert(spark, fresh, f"{table_path}/latest", keys)
+    append_rows(rows, f"{table_path}/log")
+    log = spark.read.parquet(f"{table_path}/log").drop("__loaded")
+    append_rows(ev.latest_scores(log.join(rows.select(*keys).distinct(), keys, "left_semi")), f"{table_path}/latest")
+    return current_rows(spark, f"{table_path}/latest", keys)
 
 
 def risk_tier_notes(spark: SparkSession, data_dir: str) -> DataFrame:

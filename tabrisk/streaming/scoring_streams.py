@@ -18,7 +18,7 @@ from tabrisk.plans.intake import parse_forms
 from tabrisk.plans.scoring import DEFAULT_MODEL_ID
 from tabrisk.session import new_output_dir, read_table
 from tabrisk.sources.streams import stream_table
-from tabrisk.sources.versioned import latest_version, read_upserted, upsert, write_version
+from tabrisk.sources.versioned import append_rows, current_rows, latest_version, write_version
 
 def scored_intake(forms: DataFrame, model: linear.LinearModel) -> DataFrame:
     """Parse form submissions and score the accepted ones (works on batch and streaming frames)."""
@@ -98,17 +98,17 @@ def start_record_scoring(spark: SparkSession, data_dir: str, output: str, model_
                          available_now: bool = True, max_files_per_trigger: int | None = None):
     """Score newly loaded records into a risk table keyed by record_id.
 
-    Every micro-batch is merged into the table by key.  Nothing depends on
-    load times, so records that arrive late are scored like any others, and a
-    batch that is repeated after a restart changes nothing.
+    Every micro-batch is appended, and readers take each record's newest row.
+    Records that arrive late are scored like any others, and a batch that is
+    repeated after a restart changes nothing.
     """
     model = linear.load_model(read_table(spark, data_dir, "model_terms"), model_id)
     records = stream_table(spark, data_dir, "health_records", max_files_per_trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, scored_records(batch, model), f"{output}/risk", ["record_id"])
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_rows(scored_records(batch, model), f"{output}/risk")
 
-    writer = records.writeStream.foreachBatch(merge).option("checkpointLocation", f"{output}/_checkpoint")
+    writer = records.writeStream.foreachBatch(add).option("checkpointLocation", f"{output}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -118,4 +118,4 @@ def score_new_records_stream(spark: SparkSession, data_dir: str, output: str | N
     output = output or new_output_dir(spark, "record_risk")
     q = start_record_scoring(spark, data_dir, output)
     q.awaitTermination()
-    return read_upserted(spark, f"{output}/risk")
+    return current_rows(spark, f"{output}/risk", ["record_id"])

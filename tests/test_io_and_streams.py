@@ -259,3 +259,18 @@ def test_upload_delivery_writes_what_it_reports(spark, small_dir, scratch_dir):
             assert lines[0] == BOM + "sample_no,risk_tier,positive_probability,note" and len(lines) == 1 + sizes.get(upload, 0)
     rows.where("false").write.parquet(f"{scratch_dir}/none/upload_rows.parquet")
     assert csv_export_with_bom(spark, f"{scratch_dir}/none", f"{scratch_dir}/export").count() == 0
+
+
+def test_curation_reports_its_own_load(spark, odd_dir, scratch_dir):
+    from tabrisk.plans.data_checks import curate_health_records, run_curation
+    from tabrisk.sources.versioned import current_rows
+
+    raw = spark.read.parquet(os.path.join(odd_dir, "health_records.parquet"))
+    tables = f"{scratch_dir}/curated", f"{scratch_dir}/quarantine"
+    part = raw.where("record_id % 3 = 0")
+    first, second = run_curation(part, *tables), run_curation(raw, *tables)
+    assert first["rows_read"] == part.count() and second["rows_read"] == raw.count()
+    expected = curate_health_records(spark, odd_dir)
+    got = current_rows(spark, tables[0], ["record_id"])
+    assert second["kept"] == got.count() == expected.count() and got.select(expected.columns).exceptAll(expected).isEmpty()
+    assert second["quarantined"] == current_rows(spark, tables[1], ["record_id"]).count()

@@ -18,17 +18,20 @@ TEMPLATES = {
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
         "are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Licensed under the BSD License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     ],
     "GPL": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
         "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GNU General Public License.",
     ],
     "AGPL": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
         "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
         "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Licensed under the GNU Affero General Public License.",
     ],
     "LGPL": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
@@ -36,20 +39,24 @@ TEMPLATES = {
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
         "published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
         "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "Licensed under the GNU Lesser General Public License.",
     ],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
         "file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Licensed under the Mozilla Public License, Version 2.0.",
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
         "the above copyright notice and this permission notice appear in all copies.",
+        "Licensed under the ISC License.",
     ],
     "EPL": [
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available "
         "at https://www.eclipse.org/legal/epl-2.0/",
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies "
         "this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+        "Licensed under the Eclipse Public License.",
     ],
     "CDDL": [
         "The contents of this file are subject to the terms of the Common Development and Distribution License (the \"License\"). You may "
@@ -65,6 +72,7 @@ TEMPLATES = {
         "Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so.",
         "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
         "http://www.boost.org/LICENSE_1_0.txt)",
+        "Licensed under the Boost Software License, Version 1.0.",
     ],
     "Zlib": [
         "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
@@ -111,3 +119,26 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
     ],
 }
+
+# Words that name a licence.  Those of them that a template holds must stand in a notice too, whatever else is changed.
+NAMES = {
+    "MIT": "MIT",
+    "Apache-2.0": "Apache 2",
+    "BSD": "BSD",
+    "GPL": "GNU General Public",
+    "AGPL": "GNU Affero General Public",
+    "LGPL": "GNU Lesser General Public",
+    "MPL-2.0": "Mozilla MPL 2",
+    "ISC": "ISC",
+    "EPL": "Eclipse",
+    "CDDL": "Common Development Distribution",
+    "EUPL": "EUPL",
+    "BSL-1.0": "Boost",
+    "GFDL": "GNU Free Documentation",
+    "CC-BY": "CC BY Creative Commons Attribution",
+    "CC-BY-SA": "CC BY SA Creative Commons Attribution ShareAlike",
+    "CC-BY-NC": "CC BY NC Creative Commons Attribution NonCommercial",
+    "CC-BY-ND": "CC BY ND Creative Commons Attribution NoDerivatives",
+    "CC-BY-NC-SA": "CC BY NC SA Creative Commons Attribution NonCommercial ShareAlike",
+    "CC-BY-NC-ND": "CC BY NC ND Creative Commons Attribution NonCommercial NoDerivatives",
+}

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tabrisk.llm.license_templates import TEMPLATES
+from tabrisk.llm.license_templates import NAMES, TEMPLATES
 from tabrisk.llm.words import shingle_hashes, slices, split_words, winnow
 from tabrisk.session import read_table
 
@@ -26,10 +26,14 @@ COVERAGE = 0.8
 
 @dataclass
 class TemplateIndex:
-    """Templates as word hashes, and the places of their fingerprints, sorted by fingerprint."""
+    """Templates as word hashes, and the places of their fingerprints, sorted by fingerprint.
+
+    ``needed`` are the words of each template that name its licence.
+    """
 
     names: list[str]
     words: list[np.ndarray]
+    needed: list[np.ndarray]
     prints: np.ndarray
     template: np.ndarray
     place: np.ndarray
@@ -42,7 +46,9 @@ class TemplateIndex:
         at = winnow(hashes, first, WINDOW)
         at = at[np.argsort(hashes[at], kind="stable")]
         template = np.searchsorted(first, at, "right") - 1
-        return cls([name for name, _ in pairs], [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])],
+        each = [words.hashes[a:b] for a, b in zip(words.first, words.first[1:])]
+        naming = [split_words(pa.array([NAMES.get(name, "")])).hashes for name, _ in pairs]
+        return cls([name for name, _ in pairs], each, [np.intersect1d(n, w) for n, w in zip(naming, each)],
                    hashes[at], template, at - first[template])
 
 
@@ -72,7 +78,8 @@ def align_in_band(template: np.ndarray, text: np.ndarray, begin: int, band: int
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, coverage: float = COVERAGE) -> DataFrame:
     """Licence notices in every row's whole ``text``.
 
-    A notice covers at least ``coverage`` of a template's words, in order.
+    A notice covers at least ``coverage`` of a template's words, in order, and
+    has all those that name the licence.
     Case and punctuation do not count.  Where notices overlap, the one with
     more words found stays.  A null text has none.  Returns one row per notice:
     doc_id, license, coverage, matched_words, and ``start`` and ``end`` in
@@ -101,7 +108,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
                         tried.add((text, t, begin))
                         size = len(index.words[t])
                         score, start, end = align_in_band(index.words[t], words.hashes[a:b], begin)
-                        if score >= coverage * size:
+                        if score >= coverage * size and np.isin(index.needed[t], words.hashes[a + start:a + end]).all():
                             found.setdefault(text, []).append((-score, -score / size, start, end, index.names[t]))
                 rows = []
                 for text, notices in found.items():

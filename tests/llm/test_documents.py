@@ -126,6 +126,35 @@ def test_licence_notices_with_changed_words(spark):
     assert spans[0] == changed.rstrip(".") and spans[2] == "licensed under CC BY-SA 4.0" and 0.9 < got[0].coverage < 1
 
 
+def test_no_licence_is_reported_under_another_name(spark):
+    asked = {"Licensed under the BSD License.": ["BSD"], "Licensed under the Mozilla Public License, Version 2.0.": ["MPL-2.0"],
+             "Licensed under the Apache License, Version 1.1.": [], "Licensed under the MIT License.": ["MIT"],
+             "Licensed under the Academic Free License, Version 2.0.": [], "Licensed under CC BY-NC-ND 4.0": ["CC-BY-NC-ND"]}
+    got = {i: [] for i in range(len(asked))}
+    for r in licenses.find_licenses(frame(spark, list(asked))).collect():
+        got[r.doc_id].append(r.license)
+    assert list(got.values()) == list(asked.values())
+    # Every template with made-up words in place of those that name its licence.
+    pairs = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts if name in licenses.NAMES]
+    renamed = [re.sub(r"\b(" + "|".join(licenses.NAMES[name].split()) + r")\b", "quux", text, flags=re.I) for name, text in pairs]
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(frame(spark, renamed)).collect()}
+    assert not {(i, name) for i, (name, text) in enumerate(pairs) if renamed[i] != text} & found
+
+
+def test_alignment_equals_longest_common_subsequence():
+    rng = np.random.default_rng(3)
+    for _ in range(60):
+        template, text = rng.integers(0, 5, rng.integers(1, 9)), rng.integers(0, 5, rng.integers(1, 12))
+        longest = np.zeros((len(template) + 1, len(text) + 1), int)
+        for i, a in enumerate(template):
+            for j, b in enumerate(text):
+                longest[i + 1, j + 1] = max(longest[i, j + 1], longest[i + 1, j], longest[i, j] + (a == b))
+        score, start, end = licenses.align_in_band(template, text, 0, band=20)
+        assert score == longest[-1, -1]
+        if score:
+            assert template[np.isin(template, text[start:end])].size >= score and end - start >= score
+
+
 def test_every_licence_is_told_from_those_with_like_wording(spark):
     pairs = [(name, text) for name, texts in licenses.TEMPLATES.items() for text in texts]
     header = licenses.TEMPLATES["GPL"][0]

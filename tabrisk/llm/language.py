@@ -16,16 +16,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.llm.words import slices
 from tabrisk.session import collect_bounded, read_table
 
-# Labelled documents that each language's statistics are counted from.
+# About how many labelled documents each language's statistics are counted from.
 FIT_DOCUMENTS = 600
-# Three-byte contexts kept, the most frequent first; rarer ones use two bytes.
-CONTEXTS = 20_000
+# Languages whose contexts share one set of tables.
+TOGETHER = 16
 UNKNOWN = "und"
 
 
@@ -51,67 +51,88 @@ def _count_grams(batches):
                 yield pa.RecordBatch.from_pydict({"lang": [lang] * len(keys), "gram": keys.astype(np.int64), "n": n.astype(np.int64)})
 
 
-@dataclass
-class LanguageModel:
-    """Frozen code lengths, in bits, of the next byte in each language.
+def _shares(counts: np.ndarray, context: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Share of each continuation in its context, 0 if never seen, and each context's share for escapes."""
+    total, distinct = np.bincount(context, counts, contexts), np.bincount(context, counts > 0, contexts)
+    whole = np.maximum(total + distinct, 1)
+    return counts / whole[context], np.where(total > 0, distinct / whole, 1.0)
+
 
-    ``classes`` numbers the bytes seen; ``context`` holds the row of each
-    known three-byte context in ``long``; other contexts use ``short``.
+@dataclass
+class ContextTrees:
+    """Frozen code lengths, in bits, of the next byte in each of a few languages.
+
+    ``classes`` numbers the bytes seen.  ``three`` holds the row of each known
+    run of three in ``long`` (its last byte after the two before) and in
+    ``escape`` (leaving it as a context); the last row of both is for runs
+    never seen.  ``four`` are the known runs of four, as row times ``size``
+    plus last byte, and ``longest`` their code lengths.
     """
 
     langs: list[str]
     classes: np.ndarray
-    context: np.ndarray
+    three: np.ndarray
     long: np.ndarray
-    short: np.ndarray
+    escape: np.ndarray
+    four: np.ndarray
+    longest: np.ndarray
+    two: np.ndarray
+    leave_two: np.ndarray
 
     @classmethod
-    def from_counts(cls, counts: pd.DataFrame, contexts: int = CONTEXTS) -> LanguageModel:
+    def from_counts(cls, counts: pd.DataFrame) -> ContextTrees:
         """Build the tables from columns lang, gram (four bytes as an integer) and n."""
         langs = sorted(counts["lang"].unique())
-        grams = counts["gram"].to_numpy()
+        grams, which = np.unique(counts["gram"].to_numpy(), return_inverse=True)
         parts = [(grams >> s) & 255 for s in (24, 16, 8, 0)]
         seen = np.unique(np.concatenate([*parts, [0]]))
-        classes = np.full(256, len(seen), np.int32)
+        classes = np.full(256, len(seen), np.int64)
         classes[seen] = np.arange(len(seen))
         size = len(seen) + 1
         a, b, c, d = (classes[p] for p in parts)
-        order3 = (a * size + b) * size + c
-        keys, where = np.unique(order3, return_inverse=True)
-        weight = np.bincount(where, counts["n"])
-        keep = np.sort(np.argsort(-weight, kind="stable")[:contexts])
-        row = np.full(len(keys), -1)
-        row[keep] = np.arange(len(keep))
-        context = np.full(size**3, -1, np.int32)
-        context[keys[keep]] = np.arange(len(keep))
-        long = np.empty((len(keep), size, len(langs)), np.float32)
-        short = np.empty((size, size, size, len(langs)), np.float32)
-        last = keys[keep] % (size * size)
+        before, after = (a * size + b) * size + c, (b * size + c) * size + d
+        runs = np.union1d(before, after)
+        three = np.full(size**3, len(runs), np.int32)
+        three[runs] = np.arange(len(runs))
+        before, after = three[before].astype(np.int64), three[after].astype(np.int64)
+        pair, last = runs // size, runs % size**2
+        long, escape = np.zeros((2, len(runs) + 1, len(langs)), np.float32)
+        longest, two, leave_two = np.empty((len(grams), len(langs)), np.float32), *np.empty((2, size**2, len(langs)), np.float32)
+        cells = np.arange(size**2)
         for k, lang in enumerate(langs):
             own = (counts["lang"] == lang).to_numpy()
-            n = counts["n"].to_numpy()[own]
-            chance = np.full(size, 1 / 256)
-            for table in (np.bincount(d[own], n, size),
-                          np.bincount(c[own] * size + d[own], n, size**2).reshape(size, size),
-                          np.bincount((b[own] * size + c[own]) * size + d[own], n, size**3).reshape(size, size, size)):
-                chance = _predict(table, chance)
-            short[..., k] = -np.log2(chance)
-            known = row[where[own]] >= 0
-            table = np.zeros((len(keep), size))
-            np.add.at(table, (row[where[own]][known], d[own][known]), n[known])
-            long[..., k] = -np.log2(_predict(table, chance.reshape(-1, size)[last]))
-        return cls(langs, classes, context, long.reshape(-1, len(langs)), short.reshape(-1, len(langs)))
+            n = np.bincount(which[own], counts["n"].to_numpy()[own], len(grams))
+            share, leave = _shares(np.bincount(d, n, size), np.zeros(size, np.int64), 1)
+            chance = np.where(share > 0, share, leave[0] / 256)
+            share, leave = _shares(np.bincount(c * size + d, n, size**2), cells // size, size)
+            chance = np.where(share > 0, share, leave[cells // size] * chance[cells % size])
+            two[:, k] = -np.log2(chance)
+            share, leave = _shares(np.bincount(after, n, len(runs)), pair, size**2)
+            leave_two[:, k] = -np.log2(leave)
+            chance = np.where(share > 0, share, leave[pair] * chance[last])
+            long[:-1, k] = -np.log2(chance)
+            share, leave = _shares(n, before, len(runs))
+            escape[:-1, k] = -np.log2(leave)
+            longest[:, k] = -np.log2(np.where(share > 0, share, leave[before] * chance[after]))
+        four = before * size + d
+        order = np.argsort(four)
+        return cls(langs, classes, three, long, escape, four[order], longest[order], two, leave_two)
 
     def bits(self, texts: pa.Array) -> np.ndarray:
         """Code length of each text in each language."""
         data, first = _codes(texts, self.classes)
-        size = len(self.context)
-        size = round(size ** (1 / 3))
+        size = round(len(self.two) ** 0.5)
         pair = data[:-1] * size + data[1:]
-        known = self.context[pair[:-2] * size + data[2:-1]]
-        cost = self.long[known * size + data[3:]]
-        rare = np.flatnonzero(known < 0)
-        cost[rare] = self.short[pair[1:-1][rare] * size + data[3:][rare]]
+        run = self.three[pair[:-1] * size + data[2:]]
+        before, after = run[:-1], run[1:]
+        key = before.astype(np.int64) * size + data[3:]
+        at = np.minimum(np.searchsorted(self.four, key), len(self.four) - 1)
+        cost = self.longest[at]
+        new = np.flatnonzero(self.four[at] != key)
+        cost[new] = self.escape[before[new]] + self.long[after[new]]
+        # Runs of three that no language has: leave the pair before as well.
+        new = new[after[new] == len(self.long) - 1]
+        cost[new] += self.leave_two[pair[1:-1][new]] + self.two[pair[2:][new]]
         sums = np.zeros((len(first) - 1, len(self.langs)))
         full = np.flatnonzero(np.diff(first) > 3)
         if len(full):
@@ -121,28 +142,39 @@ class LanguageModel:
         return sums
 
 
-def _predict(table: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Chance of each next byte: its share in this context, or the escape's share times the shorter context's chance."""
-    total, distinct = table.sum(-1, keepdims=True), (table > 0).sum(-1, keepdims=True)
-    whole = np.maximum(total + distinct, 1)
-    escape = np.where(total > 0, distinct / whole, 1.0)
-    return np.where(table > 0, table / whole, escape * shorter)
+@dataclass
+class LanguageModel:
+    """Context trees of all languages, some languages to a set of tables."""
+
+    trees: list[ContextTrees]
+
+    @classmethod
+    def from_counts(cls, counts: pd.DataFrame, together: int = TOGETHER) -> LanguageModel:
+        langs = sorted(counts["lang"].unique())
+        return cls([ContextTrees.from_counts(counts[counts["lang"].isin(langs[i:i + together])]) for i in range(0, len(langs), together)])
+
+    @property
+    def langs(self) -> list[str]:
+        return [lang for trees in self.trees for lang in trees.langs]
+
+    def bits(self, texts: pa.Array) -> np.ndarray:
+        """Code length of each text in each language."""
+        return np.hstack([trees.bits(texts) for trees in self.trees])
 
 
 def fit_language_model(docs: DataFrame, eligible: Column, fit_documents: int = FIT_DOCUMENTS) -> LanguageModel:
-    """Count each language's contexts over up to ``fit_documents`` of its documents.
+    """Count each language's contexts over about ``fit_documents`` of its documents, or all if it has fewer.
 
     ``docs`` has doc_id, text and lang; ``eligible`` says which rows may be
-    learned from.  Rows with a null text or lang never are.  The choice
-    follows a hash of doc_id, so reruns agree.  Only counts reach the driver.
+    learned from.  Rows with a null text or lang never are.  A hash of doc_id
+    chooses, so reruns agree and nothing is ranked.  Only counts reach the
+    driver.  Without any such row the model knows no language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where(eligible & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    chosen = known.select("lang", "doc_id", F.row_number().over(order).alias("turn")).where(F.col("turn") <= fit_documents)
-    ids = [r.doc_id for r in collect_bounded(chosen.select("doc_id"), what="documents to learn languages from")]
-    if not ids:
-        return LanguageModel([], *[np.zeros(0)] * 4)
-    grams = (known.where(F.col("doc_id").isin(ids)).select("lang", "text")
+    sizes = collect_bounded(known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), what="languages")
+    part = F.broadcast(docs.sparkSession.createDataFrame([(r.lang, fit_documents / r.n) for r in sizes], "lang string, part double"))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    grams = (known.select("lang", "doc_id", "text").join(part, "lang").where(chance < F.col("part")).select("lang", "text")
              .mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     return LanguageModel.from_counts(grams.toPandas())

@@ -26,7 +26,7 @@ from tabrisk.llm.words import slices
 from tabrisk.session import read_table
 
 LENGTH = 2048
-# Documents packed together by one task.
+# Most pieces packed together by one task, on average.
 GROUP = 50_000
 # Underfull bins among which all pairs are tried at once; keeps a round's effort in proportion to the bins.
 SEARCH_BINS = 256
@@ -191,7 +191,9 @@ def pack_documents(docs: DataFrame, ranks_path: str, length: int = LENGTH, group
         yield from pieces.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches()
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-    groups = max(1, -(-docs.count() // group))
+    # A token has a byte at least, so this is no fewer than the pieces.
+    most = docs.agg(F.sum(1 + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / length))).first()[0] or 0
+    groups = max(1, -(-most // group))
     pieces = docs.select("doc_id", "text").mapInArrow(cut, schema)
     dealt = pieces.repartition(groups, F.xxhash64("doc_id", "piece")).sortWithinPartitions("length", "doc_id", "piece", ascending=[False, True, True])
     return dealt.mapInArrow(place, schema + ", sequence_id bigint, offset bigint")

@@ -193,13 +193,37 @@ def test_languages_of_held_out_texts(spark):
     assert np.mean([got[i].lang_pred == langs[i] for i in range(100, 200)]) == 1
     assert [got[200 + i].lang_pred for i in range(5)] == ["und", "und", "und", "de", "en"]
     assert all(0 <= r.score <= 1 for r in got.values())
-    size = round(len(model.context) ** (1 / 3))
-    chances = np.exp2(-model.short.reshape(size * size, size, 2).astype(float)).sum(axis=1)
-    assert (chances <= 1 + 1e-5).all()
     empty = language.fit_language_model(frame(spark, ["x"]), F.lit(True))
     assert language.identify_languages(frame(spark, ["x"]), empty).first().lang_pred == "und"
 
 
+def test_code_lengths_match_a_plain_context_tree(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices(f"abc{chr(200 + k)} ", k=60)) for k in range(40)]
+    langs = {i: f"l{i % 20:02}" for i in range(40)}
+    counts = Counter()
+    for i, text in enumerate(texts):
+        data = b"\0\0\0" + text.lower().encode()
+        counts.update((langs[i], data[j:j + n], data[j + n]) for n in range(4) for j in range(3 - n, len(data) - n))
+
+    def chance(lang, context, byte):
+        after = {b: n for (x, c, b), n in counts.items() if (x, c) == (lang, context)}
+        if byte in after:
+            return after[byte] / (sum(after.values()) + len(after))
+        escape = len(after) / (sum(after.values()) + len(after)) if after else 1
+        return escape * (chance(lang, context[1:], byte) if context else 1 / 256)
+
+    model = language.fit_language_model(frame(spark, texts, langs), F.lit(True))
+    assert len(model.trees) == 2 and model.langs == sorted(set(langs.values()))
+    asked = [texts[0], "abba", "zz" + chr(203), "Cab"]
+    got = model.bits(pa.array(asked))
+    for text, bits in zip(asked, got):
+        data = b"\0\0\0" + text.lower().encode()
+        for k in (0, 3, 17):
+            expected = -sum(np.log2(chance(model.langs[k], data[j - 3:j], data[j])) for j in range(3, len(data)))
+            assert bits[k] == pytest.approx(expected, rel=1e-5)
+
+
 ODD_TEXTS = [None, "", " ", "a", " a", "a ", "a  b", "a   b", "x\n\ny \n z", "tab\tand\r\n", "don't I'll", "ünï 漢字 🙂🙂", "<|endoftext|> x<|endoftext|>", "<s> </s> <unk>",
              "▁a ▁", "a" * 3000, "3.14 1,000", "  x", "né é", "end. "]
 

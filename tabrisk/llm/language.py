@@ -26,6 +26,8 @@ from tabrisk.session import collect_bounded, read_table
 FIT_DOCUMENTS = 600
 # Languages whose contexts share one set of tables.
 TOGETHER = 16
+# Bytes scored at once, of however long texts; each takes some fifty bytes of memory.
+WINDOW = 200_000
 UNKNOWN = "und"
 
 
@@ -86,10 +88,10 @@ class ContextTrees:
         grams, which = np.unique(counts["gram"].to_numpy(), return_inverse=True)
         parts = [(grams >> s) & 255 for s in (24, 16, 8, 0)]
         seen = np.unique(np.concatenate([*parts, [0]]))
-        classes = np.full(256, len(seen), np.int64)
+        classes = np.full(256, len(seen), np.uint16)
         classes[seen] = np.arange(len(seen))
         size = len(seen) + 1
-        a, b, c, d = (classes[p] for p in parts)
+        a, b, c, d = (classes[p].astype(np.int64) for p in parts)
         before, after = (a * size + b) * size + c, (b * size + c) * size + d
         runs = np.union1d(before, after)
         three = np.full(size**3, len(runs), np.int32)
@@ -118,10 +120,9 @@ class ContextTrees:
         order = np.argsort(four)
         return cls(langs, classes, three, long, escape, four[order], longest[order], two, leave_two)
 
-    def bits(self, texts: pa.Array) -> np.ndarray:
-        """Code length of each text in each language."""
-        data, first = _codes(texts, self.classes)
-        size = round(len(self.two) ** 0.5)
+    def costs(self, data: np.ndarray) -> np.ndarray:
+        """Code length of every byte after the first three, in each language."""
+        data, size = data.astype(np.int32), round(len(self.two) ** 0.5)
         pair = data[:-1] * size + data[1:]
         run = self.three[pair[:-1] * size + data[2:]]
         before, after = run[:-1], run[1:]
@@ -133,12 +134,19 @@ class ContextTrees:
         # Runs of three that no language has: leave the pair before as well.
         new = new[after[new] == len(self.long) - 1]
         cost[new] += self.leave_two[pair[1:-1][new]] + self.two[pair[2:][new]]
-        sums = np.zeros((len(first) - 1, len(self.langs)))
-        full = np.flatnonzero(np.diff(first) > 3)
-        if len(full):
-            edges = np.column_stack([first[:-1][full], first[1:][full] - 3]).ravel()
-            cost = np.concatenate([cost, np.zeros((1, len(self.langs)), np.float32)])
-            sums[full] = np.add.reduceat(cost, edges, axis=0, dtype=np.float64)[::2]
+        return cost
+
+    def bits(self, texts: pa.Array) -> np.ndarray:
+        """Code length of each text in each language."""
+        data, first = _codes(texts, self.classes)
+        sums = np.zeros((len(texts), len(self.langs)))
+        for low in range(0, len(data) - 3, WINDOW):
+            cost = self.costs(data[low:low + WINDOW + 3])
+            begin, end = np.clip(first[:-1] - low, 0, len(cost)), np.clip(first[1:] - 3 - low, 0, len(cost))
+            some = np.flatnonzero(begin < end)
+            if len(some):
+                cost = np.concatenate([cost, np.zeros((1, len(self.langs)), np.float32)])
+                sums[some] += np.add.reduceat(cost, np.column_stack([begin[some], end[some]]).ravel(), axis=0, dtype=np.float64)[::2]
         return sums
 
 

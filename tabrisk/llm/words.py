@@ -13,8 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text hashed at once; bounds a task's arrays to about 200 MB.
-SLICE_BYTES = 4_000_000
+# Bytes of text hashed at once; bounds a task's arrays to about 50 MB.
+SLICE_BYTES = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 

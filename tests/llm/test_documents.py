@@ -197,7 +197,8 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify_languages(frame(spark, ["x"]), empty).first().lang_pred == "und"
 
 
-def test_code_lengths_match_a_plain_context_tree(spark):
+def test_code_lengths_match_a_plain_context_tree(spark, monkeypatch):
+    monkeypatch.setattr(language, "WINDOW", 50)
     rng = random.Random(4)
     texts = ["".join(rng.choices(f"abc{chr(200 + k)} ", k=60)) for k in range(40)]
     langs = {i: f"l{i % 20:02}" for i in range(40)}

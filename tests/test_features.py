@@ -136,3 +136,19 @@ def test_exact_median_matches_numpy(spark):
         vals = [v for k, v in rows if k == key]
         assert got[key] == (len(vals), float(np.median(vals)))
     assert got["c"] == (4, 2.5) and got["d"] == (0, None)
+
+
+def test_exact_median_joins_no_rows_by_shuffle(spark):
+    from tabrisk.operators.ordering import exact_median
+
+    df = spark.range(1000).selectExpr("id % 2 AS g", "CAST(id AS DOUBLE) AS v")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = exact_median(df, ["g"], "v")
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert {r.g: r.median for r in got.collect()} == {0: 499.0, 1: 500.0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Brackets go to the rows; only two tables of one row per group are left to join.
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
